@@ -1,0 +1,180 @@
+"""Continuous intake of manifest CSV lines with Structured Streaming.
+
+Lines are read as a stream; each micro-batch is merged into tables kept under one folder:
+
+* ``headers``: every file's header line seen so far, one version per batch (latest copy wins).
+* ``pending``: data lines whose file header has not landed yet, one version per batch.
+* ``passengers``: the typed table, one row per passenger, partitioned by a hash bucket of the key.
+  A batch rewrites only the buckets it touches (dynamic partition overwrite): it reads their
+  rows, adds the batch's valid lines and keeps the latest landing per passenger.
+* ``quarantine``: invalid lines with their reason, one version per batch.
+* ``class_counts`` and ``missing_counts``: per-bucket summaries recomputed from each rewritten
+  bucket, so a re-sent passenger replaces its earlier contribution instead of adding to it.
+
+Every step is idempotent: replaying a batch after a failure recomputes the same buckets and
+versions, so the stream's checkpoint plus these tables survive restarts without losing or
+doubling rows.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
+
+from tablelens.plans import intake as I
+from tablelens.plans import manifest as M
+from tablelens.sources import csv_lines as CSV
+from tablelens.session import work_dir
+
+LINE_SCHEMA = "file_name string, line_no bigint, line string, landed_at timestamp"
+DEFAULT_BUCKETS = 64
+SUMMARY_COLUMNS = ["Survived", "Pclass", "Name", "Sex", "Age", "SibSp", "Parch", "Ticket", "Fare", "Cabin", "Embarked"]
+
+
+def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+def _overwrite_partitions(df: DataFrame, path: str, column: str) -> None:
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(column)
+        .parquet(path)
+    )
+
+
+class ManifestIntakeStream:
+    """The ``foreachBatch`` logic and the tables it maintains under ``table_dir``."""
+
+    def __init__(self, spark: SparkSession, table_dir: str, buckets: int = DEFAULT_BUCKETS):
+        self.spark = spark
+        self.table_dir = table_dir
+        self.buckets = buckets
+
+    def path(self, name: str) -> str:
+        return os.path.join(self.table_dir, name)
+
+    # Batch processing -------------------------------------------------------------------------
+
+    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        spark = self.spark
+        work_dir(spark)
+        batch = batch.select("file_name", "line_no", "line", "landed_at")
+        new_headers = batch.where(F.col("line_no") == 1).withColumn("version", F.lit(batch_id).cast("long"))
+        _overwrite_partitions(new_headers, self.path("headers"), "version")
+        seen = _read_or_empty(spark, self.path("headers"), LINE_SCHEMA + ", version bigint").where(
+            F.col("version") <= batch_id
+        )
+        headers = CSV.header_lines(seen.drop("version"))
+
+        previous = _read_or_empty(spark, self.path("pending"), LINE_SCHEMA + ", version bigint")
+        waiting = previous.where(F.col("version") == batch_id - 1).drop("version")
+        data = I.data_lines(waiting.unionByName(batch))
+        attached = CSV.attach_headers(data, headers)
+        still_waiting = attached.where(F.col("header").isNull()).select(
+            "file_name", "line_no", "line", "landed_at", F.lit(batch_id).cast("long").alias("version")
+        )
+        _overwrite_partitions(still_waiting, self.path("pending"), "version")
+
+        parsed = I.parse_attached(attached.where(F.col("header").isNotNull()))
+        bad = I.quarantine(parsed).withColumn("version", F.lit(batch_id).cast("long"))
+        _overwrite_partitions(bad, self.path("quarantine"), "version")
+
+        fresh = parsed.where(F.col("reason").isNull()).select(*I.OUTPUT_COLUMNS)
+        fresh = fresh.withColumn("bucket", F.pmod(F.col(M.KEY), F.lit(self.buckets)))
+        touched = [r["bucket"] for r in fresh.select("bucket").distinct().collect()]
+        if not touched:
+            return
+        current = _read_or_empty(spark, self.path("passengers"), self._passenger_schema()).where(
+            F.col("bucket").isin(touched)
+        )
+        merged = I.upsert_latest(current.drop("bucket").unionByName(fresh.drop("bucket")))
+        merged = merged.withColumn("bucket", F.pmod(F.col(M.KEY), F.lit(self.buckets)))
+        # Cut the lineage to the files about to be replaced; the copy lives in the shared folder.
+        merged = merged.checkpoint(eager=True)
+        _overwrite_partitions(merged, self.path("passengers"), "bucket")
+        _overwrite_partitions(self._class_counts(merged), self.path("class_counts"), "bucket")
+        _overwrite_partitions(self._missing_counts(merged), self.path("missing_counts"), "bucket")
+
+    def _passenger_schema(self) -> str:
+        return (
+            "PassengerId bigint, layout string, Survived bigint, Pclass bigint, Name string, Sex string, "
+            "Age double, SibSp bigint, Parch bigint, Ticket string, Fare double, Cabin string, "
+            "Embarked string, file_name string, line_no bigint, landed_at timestamp, bucket bigint"
+        )
+
+    @staticmethod
+    def _class_counts(merged: DataFrame) -> DataFrame:
+        train = merged.where((F.col("layout") == "train") & F.col("Pclass").isNotNull())
+        return train.groupBy("bucket", "Pclass").agg(
+            F.coalesce(F.sum(M.LABEL), F.lit(0)).cast("long").alias("survived"), F.count(F.lit(1)).alias("total")
+        )
+
+    @staticmethod
+    def _missing_counts(merged: DataFrame) -> DataFrame:
+        items = []
+        for c in SUMMARY_COLUMNS:
+            missing = F.col(c).isNull()
+            if c in M.FLOAT_COLUMNS:
+                missing = missing | F.isnan(F.col(c))
+            items.append(F.struct(F.lit(c).alias("column"), missing.alias("missing")))
+        long = merged.select("bucket", "layout", F.explode(F.array(*items)).alias("s")).where(
+            ~((F.col("layout") == "test") & (F.col("s.column") == M.LABEL))
+        )
+        return long.groupBy("bucket", "layout", F.col("s.column").alias("column")).agg(
+            F.count_if(F.col("s.missing")).cast("long").alias("missing"), F.count(F.lit(1)).alias("rows")
+        )
+
+    # Running ---------------------------------------------------------------------------------
+
+    def start(self, lines: DataFrame, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+        """Start the stream over a streaming DataFrame of lines."""
+        writer = lines.writeStream.foreachBatch(self.process_batch).option("checkpointLocation", checkpoint_dir)
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+        return writer.start()
+
+    # Results ---------------------------------------------------------------------------------
+
+    def passengers(self) -> DataFrame:
+        return _read_or_empty(self.spark, self.path("passengers"), self._passenger_schema()).drop("bucket")
+
+    def survival_by_class(self) -> DataFrame:
+        counts = _read_or_empty(self.spark, self.path("class_counts"), "Pclass bigint, survived bigint, total bigint, bucket bigint")
+        out = counts.groupBy("Pclass").agg(F.sum("survived").cast("long").alias("survived"), F.sum("total").cast("long").alias("total"))
+        return out.select("Pclass", "survived", "total", F.try_divide(F.lit(100.0) * F.col("survived"), F.col("total")).alias("survived_pct"))
+
+    def missing_report(self) -> DataFrame:
+        counts = _read_or_empty(
+            self.spark, self.path("missing_counts"), "layout string, column string, missing bigint, rows bigint, bucket bigint"
+        )
+        out = counts.groupBy("layout", "column").agg(
+            F.sum("missing").cast("long").alias("missing"), F.sum("rows").cast("long").alias("rows")
+        )
+        return out.select("layout", "column", "missing", "rows", F.try_divide(F.lit(100.0) * F.col("missing"), F.col("rows")).alias("pct"))
+
+
+def line_stream(spark: SparkSession, folder: str, table: str = M.CSV_LINES, files_per_batch: int = 1) -> DataFrame:
+    """The landed-lines table of ``folder`` read as a stream, a few files per micro-batch."""
+    return (
+        spark.readStream.schema(LINE_SCHEMA)
+        .option("pathGlobFilter", f"{table}.parquet")
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(folder)
+    )
+
+
+def run_stream_to_end(spark: SparkSession, folder: str, table_dir: str | None = None) -> ManifestIntakeStream:
+    """Process every line landed so far and stop; rerunning resumes from the checkpoint."""
+    base = table_dir or os.path.join(work_dir(spark), "manifest-intake-stream")
+    stream = ManifestIntakeStream(spark, os.path.join(base, "tables"))
+    query = stream.start(line_stream(spark, folder), os.path.join(base, "checkpoint"))
+    query.awaitTermination()
+    return stream
