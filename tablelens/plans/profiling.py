@@ -290,3 +290,21 @@ def age_quartiles_by_class_approx(spark: SparkSession, folder: str) -> DataFrame
 
     train = M.load_train(spark, folder).where(F.col("Pclass").isNotNull())
     return Q.approx_quantiles(train, "Pclass", "Age", (0.25, 0.5, 0.75), ("q25", "q50", "q75"))
+
+
+def missing_share_by_key_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of missing values per column in 100 equal-width passenger-key ranges."""
+    return P.missing_share_by_key_range(M.load_train(spark, folder), M.KEY, 100)
+
+
+MISSING_SHARE_BY_KEY_RANGE_SQL = "WITH b AS (SELECT MIN(PassengerId) AS lo, MAX(PassengerId) AS hi FROM manifest_train), " \
+    "t AS (SELECT CAST(FLOOR((PassengerId - b.lo) * 100 / (b.hi - b.lo + 1)) AS BIGINT) AS range, * FROM manifest_train, b) " + \
+    " UNION ALL ".join(
+        f"SELECT range, '{c}' AS \"column\", MIN(PassengerId) AS first_key, MAX(PassengerId) AS last_key, "
+        f"CAST(COUNT(*) AS BIGINT) AS rows, CAST(COUNT(CASE WHEN "
+        + (f"{c} IS NULL OR isnan({c})" if c in M.FLOAT_COLUMNS else f"{c} IS NULL")
+        + f" THEN 1 END) AS BIGINT) AS missing, COUNT(CASE WHEN "
+        + (f"{c} IS NULL OR isnan({c})" if c in M.FLOAT_COLUMNS else f"{c} IS NULL")
+        + f" THEN 1 END) / COUNT(*) AS share FROM t GROUP BY range"
+        for c in M.TRAIN_COLUMNS if c != M.KEY
+    )

@@ -20,6 +20,7 @@ CASES = [
     (P.age_box_by_class, P.AGE_BOX_BY_CLASS_SQL),
     (P.age_box_by_class_sex, P.AGE_BOX_BY_CLASS_SEX_SQL),
     (P.age_outlier_rows, P.AGE_OUTLIER_ROWS_SQL),
+    (P.missing_share_by_key_range, P.MISSING_SHARE_BY_KEY_RANGE_SQL),
     (CL.label_vocabulary, CL.LABEL_VOCABULARY_SQL),
     (CL.encode_test_manifest, CL.ENCODE_TEST_MANIFEST_SQL),
     (CL.fill_missing_port, CL.FILL_MISSING_PORT_SQL),
