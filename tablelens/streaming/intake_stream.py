@@ -73,7 +73,7 @@ class ManifestIntakeStream:
         seen = _read_or_empty(spark, self.path("headers"), LINE_SCHEMA + ", version bigint").where(
             F.col("version") <= batch_id
         )
-        headers = CSV.header_lines(seen.drop("version"))
+        headers = I.manifest_headers(seen.drop("version"))
 
         previous = _read_or_empty(spark, self.path("pending"), LINE_SCHEMA + ", version bigint")
         waiting = previous.where(F.col("version") == batch_id - 1).drop("version")
@@ -84,7 +84,8 @@ class ManifestIntakeStream:
         )
         _overwrite_partitions(still_waiting, self.path("pending"), "version")
 
-        parsed = I.parse_attached(attached.where(F.col("header").isNotNull()))
+        # The parsed batch feeds the quarantine, the touched buckets and the merge: parse it once.
+        parsed = I.parse_attached(attached.where(F.col("header").isNotNull())).persist()
         bad = I.quarantine(parsed).withColumn("version", F.lit(batch_id).cast("long"))
         _overwrite_partitions(bad, self.path("quarantine"), "version")
 
@@ -92,6 +93,7 @@ class ManifestIntakeStream:
         fresh = fresh.withColumn("bucket", F.pmod(F.col(M.KEY), F.lit(self.buckets)))
         touched = [r["bucket"] for r in fresh.select("bucket").distinct().collect()]
         if not touched:
+            parsed.unpersist()
             return
         current = _read_or_empty(spark, self.path("passengers"), self._passenger_schema()).where(
             F.col("bucket").isin(touched)
@@ -103,6 +105,7 @@ class ManifestIntakeStream:
         _overwrite_partitions(merged, self.path("passengers"), "bucket")
         _overwrite_partitions(self._class_counts(merged), self.path("class_counts"), "bucket")
         _overwrite_partitions(self._missing_counts(merged), self.path("missing_counts"), "bucket")
+        parsed.unpersist()
 
     def _passenger_schema(self) -> str:
         return (
