@@ -31,48 +31,46 @@ def holdout_flags(
     name: str = "held_out",
     accuracy: int = DEFAULT_ACCURACY,
 ) -> DataFrame:
-    """``df`` with a boolean ``name``: true for the ``ceil(n * fraction)`` smallest ``(u, key)``."""
+    """``df`` with a boolean ``name``: true for the ``ceil(n * fraction)`` smallest ``(u, key)``.
+
+    Three passes, each returning one row to the driver: the count and a sketch bracket around
+    the threshold, then the exact threshold found by ranking only the rows inside the bracket.
+    The flag is a comparison with that constant, so the last pass needs no join.
+    """
     u = portable_hash(key, seed)
     base = df.select(F.col(key).alias("_k"), u.alias("_u"))
     margin = 3.0 / accuracy
     lo_p, hi_p = max(0.0, fraction - margin), min(1.0, fraction + margin)
     stats = base.agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min("_u").alias("_min"),
-        F.max("_u").alias("_max"),
-        F.percentile_approx("_u", [lo_p, hi_p], accuracy).alias("_sk"),
-    )
-    small = F.col("_n") <= F.lit(accuracy)
-    bracket = stats.select(
-        F.lit(0).alias("_g"),
-        F.ceil(F.col("_n").cast("double") * F.lit(float(fraction))).cast("long").alias("_kth"),
-        F.when(small | F.lit(lo_p <= 0.0), F.col("_min")).otherwise(F.element_at("_sk", 1)).alias("_lo"),
-        F.when(small | F.lit(hi_p >= 1.0), F.col("_max")).otherwise(F.element_at("_sk", 2)).alias("_hi"),
-    )
-    # The bracket is a single row, so broadcasting it is always safe.
-    tagged = base.withColumn("_g", F.lit(0)).join(F.broadcast(bracket), "_g").where(F.col("_u") <= F.col("_hi"))
-    below = F.col("_u") < F.col("_lo")
-    collapsed = tagged.groupBy(
-        "_g", "_kth",
+        F.count(F.lit(1)).alias("n"),
+        F.min("_u").alias("lo"),
+        F.max("_u").alias("hi"),
+        F.percentile_approx("_u", [lo_p, hi_p], accuracy).alias("sk"),
+    ).collect()[0]
+    n = int(stats["n"])
+    kth = math.ceil(n * fraction)
+    if kth <= 0:
+        return df.withColumn(name, F.lit(False))
+    lo, hi = stats["lo"], stats["hi"]
+    if n > accuracy:
+        lo = stats["sk"][0] if lo_p > 0.0 else lo
+        hi = stats["sk"][1] if hi_p < 1.0 else hi
+    below = F.col("_u") < F.lit(lo)
+    collapsed = base.where(F.col("_u") <= F.lit(hi)).groupBy(
         F.when(below, F.lit(0)).otherwise(F.lit(1)).alias("_tag"),
         F.when(~below, F.col("_u")).alias("_cu"),
         F.when(~below, F.col("_k")).alias("_ck"),
     ).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy("_g").orderBy("_tag", "_cu", "_ck").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Only the rows inside the bracket (and one row for everything below it) reach this window.
+    w = Window.orderBy("_tag", "_cu", "_ck").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = collapsed.withColumn("_cum", F.sum("_c").over(w))
-    hit = (F.col("_cum") - F.col("_c") < F.col("_kth")) & (F.col("_kth") <= F.col("_cum"))
-    found = ranked.groupBy("_g").agg(
-        F.max(F.when(hit, F.struct("_tag", "_cu", "_ck"))).alias("_t"), F.max("_kth").alias("_kth")
-    )
-    missed = (F.col("_kth") > 0) & (F.col("_t").isNull() | (F.col("_t._tag") == 0))
-    threshold = found.select(
-        "_g",
-        F.when(missed, F.raise_error(F.lit("hold-out bracket missed its rank"))).otherwise(F.col("_t._cu")).alias("_tu"),
-        F.col("_t._ck").alias("_tk"),
-    )
-    flagged = df.withColumn("_u", u).withColumn("_g", F.lit(0)).join(F.broadcast(threshold), "_g", "left")
-    held = F.coalesce(F.struct(F.col("_u"), F.col(key)) <= F.struct(F.col("_tu"), F.col("_tk")), F.lit(False))
-    return flagged.withColumn(name, held).drop("_u", "_g", "_tu", "_tk")
+    hit = (F.col("_cum") - F.col("_c") < F.lit(kth)) & (F.lit(kth) <= F.col("_cum"))
+    found = ranked.where(hit).select("_tag", "_cu", "_ck").collect()
+    if not found or found[0]["_tag"] == 0:
+        raise RuntimeError("hold-out bracket missed its rank; raise the sketch accuracy")
+    tu, tk = F.lit(found[0]["_cu"]), F.lit(found[0]["_ck"])
+    held = (u < tu) | ((u == tu) & (F.col(key) <= tk))
+    return df.withColumn(name, F.coalesce(held, F.lit(False)))
 
 
 def _bucket_count(n: int, rows_per_bucket: int) -> int:

@@ -75,7 +75,9 @@ SELECT CAST(actual AS BIGINT) AS actual, CAST(predicted AS BIGINT) AS predicted,
 
 def classification_report_sex_rule(spark: SparkSession, folder: str) -> DataFrame:
     """Per-class precision, recall, F1 and support, accuracy and averages for the sex rule."""
-    cm = MT.confusion_matrix(_held_out_rule(spark, folder), M.LABEL, "prediction")
+    # The matrix has a handful of cells; keep it so the report's branches do not rescore rows.
+    cm = MT.confusion_matrix(_held_out_rule(spark, folder), M.LABEL, "prediction").cache()
+    cm.count()
     return MT.classification_report(cm)
 
 
