@@ -43,8 +43,9 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def _overwrite_partitions(df: DataFrame, path: str, column: str) -> None:
+    """Replace only the partitions present in ``df``; each partition is written by one task."""
     (
-        df.write.mode("overwrite")
+        df.repartition(column).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)
         .parquet(path)
