@@ -12,15 +12,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablelens.functions import scalar as S
+from tablelens.operators.joins import small_side
 
 # Largest vocabulary brought to the driver and applied as a literal lookup.
 MAX_VOCABULARY = 100_000
 
 
-class UnseenValueError(ValueError):
-    """A value to encode has no code in the fitted vocabulary."""
-
-
 def patch_cells(df: DataFrame, key: str, keys: Iterable[object], column: str, value: object) -> DataFrame:
     """Overwrite ``column`` with ``value`` on the rows whose ``key`` is listed."""
     return df.withColumn(
@@ -81,7 +78,7 @@ def encode(df: DataFrame, codes: Mapping[str, Mapping[str, int]], fail_unseen: b
     out = df
     for column, mapping in codes.items():
         src = F.col(column).cast("string")
-        code = F.element_at(_lookup(mapping), src) if mapping else F.lit(None).cast("long")
+        code = F.try_element_at(_lookup(mapping), src) if mapping else F.lit(None).cast("long")
         if fail_unseen:
             code = F.when(
                 src.isNotNull() & code.isNull(),
@@ -103,10 +100,10 @@ def group_means(df: DataFrame, group: str, column: str, alias: str = "fill") ->
 def impute_with_group_means(df: DataFrame, means: DataFrame, group: str, column: str, alias: str = "fill") -> DataFrame:
     """Apply step: replace null and NaN in ``column`` by its group's learned mean.
 
-    ``means`` has one row per group; adaptive execution broadcasts it once its real size is known.
-    ``alias`` holds the value used, null where the value was present.
+    ``means`` has one row per group and is broadcast after a size check, so a hot group is not
+    gathered into one task. ``alias`` holds the value used, null where the value was present.
     """
-    joined = df.join(means.select(group, alias), group, "left")
+    joined = df.join(small_side(means.select(group, alias)), group, "left")
     missing = S.is_missing(column, floating=True)
     return joined.withColumn(alias, F.when(missing, F.col(alias))).withColumn(
         column, F.coalesce(S.nan_to_null(column), F.col(alias))
