@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelens.functions import scalar as S
 from tablelens.operators import distributions as D
 from tablelens.operators import profile as P
 from tablelens.plans import cleaning as CL
