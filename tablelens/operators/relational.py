@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -92,6 +92,5 @@ def head_and_tail(df: DataFrame, key: str, n: int = 5) -> DataFrame:
 
 
 def _w(key: str, ascending: bool):
-    from pyspark.sql import Window
-
+    """Order over the at most ``n`` rows of one end."""
     return Window.orderBy(F.col(key).asc() if ascending else F.col(key).desc())
