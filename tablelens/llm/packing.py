@@ -16,8 +16,8 @@ from tablelens.llm.words import BYTE_VALUES, Block, span_hashes, text_blocks
 from tablelens.sources.tables import read_table
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MAX_KNOWN = 2_000_000
-PACK_TOKENS = 16_000_000
+MAX_KNOWN = 400_000
+PACK_TOKENS = 4_000_000
 
 _LETTER = np.array([b < 128 and chr(b).isalpha() for b in range(256)])
 # First bytes of two-byte letters (U+00C0 to U+02FF); the white space beyond ASCII starts otherwise.

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15 | 5)
 
 IS_SPACE = np.zeros(256, dtype=bool)
