@@ -22,7 +22,6 @@ from tablelens.llm.work_tables import stored
 from tablelens.sources.tables import read_table
 
 GRAM = 32
-MAX_BROADCAST_BYTES = 16 << 20
 
 
 def _anchors(block: Block, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -119,12 +118,6 @@ def repeated_anchors(anchors: DataFrame) -> DataFrame:
     return ordered.mapInArrow(run, "gram long, doc_id long, place long, covered boolean")
 
 
-def _per_document(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
-    """Join one small row for each document to the texts: broadcast if all are small together, else shuffled."""
-    size = rows.agg(F.sum(F.octet_length("packed") + 16)).first()[0] or 0
-    return docs.join(F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows, "doc_id", how)
-
-
 def surroundings(docs: DataFrame, anchors: DataFrame, length: int) -> DataFrame:
     """The bytes around each open anchor, as far as a string that covers it can reach."""
     reach = length - GRAM
@@ -141,7 +134,7 @@ def surroundings(docs: DataFrame, anchors: DataFrame, length: int) -> DataFrame:
     both = F.concat(*(F.unhex(F.lpad(F.hex(c), 16, "0")) for c in ("gram", "place")))
     packed = anchors.groupBy("doc_id").agg(F.array_join(F.collect_list(F.hex(both)), "").alias("packed"))
     packed = stored(packed.select("doc_id", F.unhex("packed").alias("packed")), "open_anchors")
-    return _per_document(docs, packed, "inner").select("doc_id", "text", "packed").mapInArrow(
+    return docs.join(packed.hint("merge"), "doc_id").select("doc_id", "text", "packed").mapInArrow(
         run, "gram long, doc_id long, place long, bytes binary"
     )
 
@@ -228,7 +221,7 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
                 out.append((len(data), len(data) - len(kept), len(spans), kept))
             yield _batch("doc_id n_bytes n_removed n_spans kept", batch.column("doc_id"), *(pa.array(c) for c in zip(*out, strict=True)))
 
-    return _per_document(docs, cuts, "left").select("doc_id", "text", "packed").mapInArrow(
+    return docs.join(cuts.hint("merge"), "doc_id", "left").select("doc_id", "text", "packed").mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
 
