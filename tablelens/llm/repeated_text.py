@@ -55,7 +55,12 @@ def _batch(names: str, *columns) -> pa.RecordBatch:
 def anchor_table(docs: DataFrame, length: int) -> DataFrame:
     """All anchors of (doc_id, text): gram (hash of the bytes there), around (hash of all that the strings
     choosing it cover), doc_id and place: the first of these strings' start in the text, then in 16 bits
-    each how much later the last one starts and the anchor lies."""
+    each how much later the last one starts and the anchor lies.
+
+    Where the same surrounding comes earlier in the same block of texts, the anchor is known to be
+    covered. It needs no comparison and gets a random gram, so that a passage which many documents share
+    sends few rows to one task.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -67,10 +72,17 @@ def anchor_table(docs: DataFrame, length: int) -> DataFrame:
                 gram = span_hashes(block.data, at, at + GRAM, BYTE_VALUES)
                 around = mix(span_hashes(block.data, first, last + length, BYTE_VALUES) + (at - first).astype(np.uint64))
                 place = (first - block.offsets[text]) << 32 | (last - first) << 16 | (at - first)
-                ids = batch.column("doc_id").slice(block.first, len(block)).take(pa.array(text))
-                yield _batch("gram around doc_id place", gram.view(np.int64), around.view(np.int64), ids, place)
+                ids = batch.column("doc_id").to_numpy()[block.first + text]
+                both = gram ^ mix(around)
+                order = np.lexsort((place, ids, both))
+                first = _starts(both[order])
+                first = order[np.repeat(first, np.diff(np.append(first, len(order))))]
+                known = np.zeros(len(order), bool)
+                known[order] = (ids[order] != ids[first]) | (place[order] != place[first])
+                gram = np.where(known, mix(gram + np.arange(len(gram), dtype=np.uint64) + ids.astype(np.uint64)), gram)
+                yield _batch("gram around doc_id place known", gram.view(np.int64), around.view(np.int64), ids, place, known)
 
-    return docs.mapInArrow(run, "gram long, around long, doc_id long, place long")
+    return docs.mapInArrow(run, "gram long, around long, doc_id long, place long, known boolean")
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch], least: int = 0) -> Iterator[pa.Table]:
@@ -106,7 +118,7 @@ def repeated_anchors(anchors: DataFrame) -> DataFrame:
             gram, around, doc, place = (table[c].to_numpy() for c in ("gram", "around", "doc_id", "place"))
             same = _starts(gram, around)
             first = np.repeat(same, np.diff(np.append(same, len(gram))))
-            covered = (doc != doc[first]) | (place != place[first])
+            covered = (doc != doc[first]) | (place != place[first]) | table["known"].to_numpy()
             groups = np.searchsorted(same, _starts(gram))
             contexts = np.diff(np.append(groups, len(same)))
             is_open = np.zeros(len(gram), bool)
