@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.llm.words import distinct, mix, shingle_sets, shingles, text_blocks
+from tablelens.llm.work_tables import id_list
 from tablelens.sources.tables import read_table
 
 HASHES = 64
@@ -105,7 +106,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, shingle_words: int =
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents in which no benchmark item was found."""
-    leaks = benchmark_leaks(docs, benchmark).select("doc_id").distinct()
+    leaks = id_list(benchmark_leaks(docs, benchmark).select("doc_id").distinct(), "leaking_ids")
     return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablelens.llm import hyperminhash as hmh
 from tablelens.llm.words import mix, shingle_sets, text_blocks
-from tablelens.llm.work_tables import connected_components, stored
+from tablelens.llm.work_tables import connected_components, id_list, stored
 from tablelens.sources.tables import read_table
 
 SMALL_BUCKET = 24
@@ -163,7 +163,7 @@ def near_duplicates(
     single = stored(single, "single")
 
     likely = stored(_likely(candidate_pairs(single), single, percent), "likely")
-    ids = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    ids = id_list(likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "likely_ids")
     sets = stored(_full_sets(docs, ids, shingle_words).dropDuplicates(["doc_id"]), "sets")
     labels = connected_components(_confirmed(likely, sets, percent))
     return (
@@ -186,7 +186,8 @@ def without_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int =
     """
     columns = docs.columns
     found = near_duplicates(docs, shingle_words, percent)
-    dropped = found.where("not kept and doc_id is not null").select("doc_id").distinct()
+    found = stored(found, "near_copies")
+    dropped = id_list(found.where("not kept and doc_id is not null").select("doc_id").distinct(), "dropped_ids")
     repeated = found.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
     rest = docs.join(dropped, "doc_id", "left_anti").select(*columns)
     if repeated.isEmpty():

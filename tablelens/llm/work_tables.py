@@ -20,6 +20,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def id_list(df: DataFrame, name: str, max_rows: int = 1_000_000) -> DataFrame:
+    """Store a table of ids for a semi or anti join; up to ``max_rows`` of them are broadcast, more are shuffled."""
+    ids = stored(df, name)
+    return F.broadcast(ids) if ids.count() <= max_rows else ids
+
+
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """For each node of a link table, the smallest node it can reach: columns node, component.
 
