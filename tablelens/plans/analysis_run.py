@@ -13,8 +13,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tablelens.plans import cleaning, intake, modeling, patches, profiling, segments, validation
+from tablelens.plans import manifest as M
 from tablelens.session import new_output_dir
 from tablelens.sources import sinks
+from tablelens.sources.tables import table_path
 
 
 def run_analysis(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
@@ -29,7 +31,14 @@ def run_analysis(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
 
     record("intake", intake.run_manifest_csv_intake(spark, folder, os.path.join(out_dir, "intake")))
     write("intake", "file_summary", intake.intake_file_summary(spark, folder))
-    record("patching", patches.run_patched_clean_manifest(spark, folder, os.path.join(out_dir, "patching")))
+    patched = patches.run_patched_clean_manifest(spark, folder, os.path.join(out_dir, "patching"))
+    record("patching", patched)
+
+    # All later steps read the corrected manifests.
+    current = os.path.join(out_dir, "current_tables")
+    for table, source in ((M.TRAIN, patched["patched_train"]), (M.TEST, patched["patched_test"]), (M.PORTS, table_path(folder, M.PORTS))):
+        sinks.write_table(spark.read.parquet(source), table_path(current, table))
+    folder = current
 
     for name, fn in [
         ("schema_info", profiling.schema_info),

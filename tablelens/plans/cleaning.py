@@ -238,8 +238,13 @@ LEFT JOIN v e ON e."column" = 'Embarked' AND e.value = COALESCE(b.Embarked, 'S')
 
 
 def run_prepare_train_test(spark: SparkSession, folder: str, out_dir: str) -> dict[str, str]:
-    """Job: write the prepared training and test tables under ``out_dir``."""
+    """Job: write the prepared training and test tables under ``out_dir``.
+
+    The test manifest is encoded once before anything is written, so a value unknown to the training
+    manifest fails the job without output.
+    """
     both = prepare_train_test(spark, folder)
+    both.where(F.col("split") == "test").agg(F.max("Sex"), F.max("Embarked")).collect()
     paths = {}
     for split in ("train", "test"):
         path = os.path.join(out_dir, f"prepared_{split}")

@@ -4,16 +4,17 @@ Lines are read as a stream; each micro-batch is merged into tables kept under on
 
 * ``headers``: every file's header line seen so far, one version per batch (latest copy wins).
 * ``pending``: data lines whose file header has not landed yet, one version per batch.
-* ``passengers``: the typed table, one row per passenger, partitioned by a hash bucket of the key.
-  A batch rewrites only the buckets it touches (dynamic partition overwrite): it reads their
-  rows, adds the batch's valid lines and keeps the latest landing per passenger.
+* ``passengers``: the typed table, one row per passenger, in hash buckets of the key. A batch reads
+  the buckets it touches, adds its valid lines, keeps the latest landing per passenger and writes
+  the result as new versions of these buckets. Nothing is replaced in place.
 * ``quarantine``: invalid lines with their reason, one version per batch.
-* ``class_counts`` and ``missing_counts``: per-bucket summaries recomputed from each rewritten
-  bucket, so a re-sent passenger replaces its earlier contribution instead of adding to it.
+* ``class_counts`` and ``missing_counts``: summaries of each bucket version, so a re-sent passenger
+  replaces its earlier contribution instead of adding to it.
+* ``commits``: the buckets of each finished batch, written last. Readers take each bucket's newest
+  committed version, so a batch that stops half-way changes nothing, and its replay starts from the
+  same rows and overwrites only its own versions.
 
-Every step is idempotent: replaying a batch after a failure recomputes the same buckets and
-versions, so the stream's checkpoint plus these tables survive restarts without losing or
-doubling rows.
+Superseded versions stay on disk; a deployment may delete those below the newest commit.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from pyspark.sql.utils import AnalysisException
 from tablelens.plans import intake as I
 from tablelens.plans import manifest as M
 from tablelens.sources import csv_lines as CSV
+from tablelens.sources.tables import table_path
 from tablelens.session import work_dir
 
 LINE_SCHEMA = "file_name string, line_no bigint, line string, landed_at timestamp"
@@ -42,14 +44,9 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def _overwrite_partitions(df: DataFrame, path: str, column: str) -> None:
-    """Replace only the partitions present in ``df``; each partition is written by one task."""
-    (
-        df.repartition(column).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(column)
-        .parquet(path)
-    )
+def _overwrite_partitions(df: DataFrame, path: str, *columns: str) -> None:
+    """Replace only the partitions present in ``df``."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path)
 
 
 class ManifestIntakeStream:
@@ -96,23 +93,31 @@ class ManifestIntakeStream:
         if not touched:
             parsed.unpersist()
             return
-        current = _read_or_empty(spark, self.path("passengers"), self._passenger_schema()).where(
-            F.col("bucket").isin(touched)
-        )
-        merged = I.upsert_latest(current.drop("bucket").unionByName(fresh.drop("bucket")))
-        merged = merged.withColumn("bucket", F.pmod(F.col(M.KEY), F.lit(self.buckets)))
-        # Cut the lineage to the files about to be replaced; the copy lives in the shared folder.
-        merged = merged.checkpoint(eager=True)
-        _overwrite_partitions(merged, self.path("passengers"), "bucket")
-        _overwrite_partitions(self._class_counts(merged), self.path("class_counts"), "bucket")
-        _overwrite_partitions(self._missing_counts(merged), self.path("missing_counts"), "bucket")
+        before = self._committed("passengers", self._passenger_schema(), batch_id).where(F.col("bucket").isin(touched))
+        merged = I.upsert_latest(before.drop("bucket", "version").unionByName(fresh.drop("bucket")))
+        merged = merged.withColumn("bucket", F.pmod(F.col(M.KEY), F.lit(self.buckets))).repartition("bucket")
+        version = F.lit(batch_id).cast("long").alias("version")
+        _overwrite_partitions(merged.select("*", version), self.path("passengers"), "version", "bucket")
+        written = _read_or_empty(spark, self.path("passengers"), self._passenger_schema()).where(F.col("version") == batch_id)
+        _overwrite_partitions(self._class_counts(written).select("*", version), self.path("class_counts"), "version")
+        _overwrite_partitions(self._missing_counts(written).select("*", version), self.path("missing_counts"), "version")
+        done = spark.createDataFrame([(b,) for b in touched], "bucket bigint").coalesce(1)
+        _overwrite_partitions(done.select("*", version), self.path("commits"), "version")
         parsed.unpersist()
 
+    def _committed(self, name: str, schema: str, before: int | None = None) -> DataFrame:
+        """A table's rows in the newest committed version of each bucket, optionally of earlier batches only."""
+        commits = _read_or_empty(self.spark, self.path("commits"), "bucket bigint, version bigint")
+        if before is not None:
+            commits = commits.where(F.col("version") < before)
+        newest = commits.groupBy("bucket").agg(F.max("version").alias("version"))
+        return _read_or_empty(self.spark, self.path(name), schema).join(F.broadcast(newest), ["bucket", "version"])
+
     def _passenger_schema(self) -> str:
         return (
             "PassengerId bigint, layout string, Survived bigint, Pclass bigint, Name string, Sex string, "
             "Age double, SibSp bigint, Parch bigint, Ticket string, Fare double, Cabin string, "
-            "Embarked string, file_name string, line_no bigint, landed_at timestamp, bucket bigint"
+            "Embarked string, file_name string, line_no bigint, landed_at timestamp, version bigint, bucket bigint"
         )
 
     @staticmethod
@@ -148,16 +153,16 @@ class ManifestIntakeStream:
     # Results ---------------------------------------------------------------------------------
 
     def passengers(self) -> DataFrame:
-        return _read_or_empty(self.spark, self.path("passengers"), self._passenger_schema()).drop("bucket")
+        return self._committed("passengers", self._passenger_schema()).drop("bucket", "version")
 
     def survival_by_class(self) -> DataFrame:
-        counts = _read_or_empty(self.spark, self.path("class_counts"), "Pclass bigint, survived bigint, total bigint, bucket bigint")
+        counts = self._committed("class_counts", "bucket bigint, Pclass bigint, survived bigint, total bigint, version bigint")
         out = counts.groupBy("Pclass").agg(F.sum("survived").cast("long").alias("survived"), F.sum("total").cast("long").alias("total"))
         return out.select("Pclass", "survived", "total", F.try_divide(F.lit(100.0) * F.col("survived"), F.col("total")).alias("survived_pct"))
 
     def missing_report(self) -> DataFrame:
-        counts = _read_or_empty(
-            self.spark, self.path("missing_counts"), "layout string, column string, missing bigint, rows bigint, bucket bigint"
+        counts = self._committed(
+            "missing_counts", "bucket bigint, layout string, column string, missing bigint, rows bigint, version bigint"
         )
         out = counts.groupBy("layout", "column").agg(
             F.sum("missing").cast("long").alias("missing"), F.sum("rows").cast("long").alias("rows")
@@ -166,13 +171,10 @@ class ManifestIntakeStream:
 
 
 def line_stream(spark: SparkSession, folder: str, table: str = M.CSV_LINES, files_per_batch: int = 1) -> DataFrame:
-    """The landed-lines table of ``folder`` read as a stream, a few files per micro-batch."""
-    return (
-        spark.readStream.schema(LINE_SCHEMA)
-        .option("pathGlobFilter", f"{table}.parquet")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+    """The landed-lines table of ``folder``, one file or a folder of them, read as a stream."""
+    source = spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+    # As a pattern, because the file source accepts a single file only where a pattern finds it.
+    return source.parquet(os.path.join(folder, "{" + os.path.basename(table_path(folder, table)) + "}"))
 
 
 def run_stream_to_end(spark: SparkSession, folder: str, table_dir: str | None = None) -> ManifestIntakeStream:

@@ -2,7 +2,7 @@ import pytest
 
 from tablelens.plans import profiling as P
 from tablelens.plans import cleaning as CL
-from conftest import assert_same_rows, duck_rows
+from row_comparison import assert_same_rows, duck_rows
 
 CASES = [
     (P.schema_info, P.SCHEMA_INFO_SQL),

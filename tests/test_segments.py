@@ -1,7 +1,7 @@
 import pytest
 
 from tablelens.plans import segments as P
-from conftest import assert_same_rows, duck_rows
+from row_comparison import assert_same_rows, duck_rows
 
 CASES = [
     (P.survival_rate_by_class, P.SURVIVAL_RATE_BY_CLASS_SQL),

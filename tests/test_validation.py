@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from tablelens.operators import split as SP
 from tablelens.operators import metrics as MT
 from tablelens.plans import validation as V
-from conftest import assert_same_rows, duck_rows
+from row_comparison import assert_same_rows, duck_rows
 
 CASES = [
     (V.holdout_split, V.HOLDOUT_SPLIT_SQL),
