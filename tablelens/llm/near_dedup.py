@@ -85,9 +85,11 @@ def candidate_pairs(sketched: DataFrame) -> DataFrame:
         large.join(central, "doc_id")
         .withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy(F.desc("reach"), "doc_id")))
         .where(F.col("place") <= HUBS)
-        .select("key", F.col("doc_id").alias("hub"))
+        .groupBy("key")
+        .agg(F.sort_array(F.collect_list("doc_id")).alias("hubs"))
     )
-    spokes = large.join(hubs, "key").where("doc_id != hub").select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b"))
+    met = large.join(hubs, "key").groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_set("hubs"))).alias("hubs"))
+    spokes = met.select("doc_id", F.explode("hubs").alias("hub")).select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b"))
     return small.union(spokes).where("a != b").distinct()
 
 
