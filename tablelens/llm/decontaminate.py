@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.llm.words import distinct, mix, shingle_sets, shingles, text_blocks
-from tablelens.llm.work_tables import id_list
+from tablelens.llm.work_tables import id_list, short_batches
 from tablelens.sources.tables import read_table
 
 HASHES = 64
@@ -79,6 +79,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, shingle_words: int =
     Items without words match nothing; an item shorter than a shingle is found in texts that consist of
     it alone. Every task holds the items of one search; beyond ITEMS_PER_SEARCH there are several.
     """
+    short_batches(docs)
     items = benchmark.select("item_id", "text").where("item_id is not null")
     searches = -(-items.count() // ITEMS_PER_SEARCH)
     schema = "doc_id long, item_id long, item_shingles long, shared long"

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablelens.llm import hyperminhash as hmh
 from tablelens.llm.words import mix, shingle_sets, text_blocks
-from tablelens.llm.work_tables import connected_components, id_list, stored
+from tablelens.llm.work_tables import connected_components, id_list, short_batches, stored
 from tablelens.sources.tables import read_table
 
 SMALL_BUCKET = 24
@@ -154,6 +154,7 @@ def near_duplicates(
     only, and is its own group, with a null component_id, if none of these has an id. Rows that repeat
     an id count as one document.
     """
+    short_batches(docs)
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     rows = stored(sketches(docs, shingle_words), "sketches")
     same = ["n_shingles", "set_a", "set_b"]

@@ -13,6 +13,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 
 from tablelens.llm.words import BYTE_VALUES, Block, span_hashes, text_blocks
+from tablelens.llm.work_tables import short_batches
 from tablelens.sources.tables import read_table
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -183,6 +184,7 @@ def packed_rows(docs: DataFrame, capacity: int = 2048, tokenizer_file: str | Non
     at a time. Null and empty texts take no room. ``tokenizer_file`` holds a byte-level BPE vocabulary
     as ranks; every executor must find it there.
     """
+    short_batches(docs)
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

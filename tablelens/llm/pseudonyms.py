@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tablelens.llm.words import text_blocks
+from tablelens.llm.work_tables import short_batches
 from tablelens.sources.tables import read_table
 
 ROUNDS = 8
@@ -160,6 +161,7 @@ def pseudonymised(docs: DataFrame, key: bytes) -> DataFrame:
     Kinds: card numbers with a right check digit, phone numbers of the North American plan, public IPv4
     addresses, calendar dates of 1900 to 2099 and e-mail names. Null texts stay null.
     """
+    short_batches(docs)
     kinds = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("length", pa.int32())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

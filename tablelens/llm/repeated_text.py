@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.llm.words import BYTE_VALUES, Block, mix, span_hashes, text_blocks
-from tablelens.llm.work_tables import stored
+from tablelens.llm.work_tables import short_batches, stored
 from tablelens.sources.tables import read_table
 
 GRAM = 32
@@ -202,6 +202,7 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     remaining bytes. Null counts as empty. Rows that repeat an id count as one text; texts without an id
     are returned whole and not compared.
     """
+    short_batches(docs)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     known = docs.where("doc_id is not null")
     anchors = stored(repeated_anchors(anchor_table(known, length)), "repeated_anchors")

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tablelens.llm.words import text_blocks
+from tablelens.llm.work_tables import short_batches
 from tablelens.sources.tables import read_table
 
 MAX_STATES = 120_000
@@ -245,6 +246,7 @@ def token_counts(docs: DataFrame, tokenizer_file: str | None = None, limit: int
     which every executor must find there. Begin and end tokens are not added; a special token's name
     inside a text counts as that token.
     """
+    short_batches(docs)
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

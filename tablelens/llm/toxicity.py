@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.llm.words import Block, mix, span_hashes, text_blocks, word_spans
+from tablelens.llm.work_tables import short_batches
 from tablelens.sources.tables import read_table
 
 FEATURE_BITS = 20
@@ -92,6 +93,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_rows: in
     bound fixes. The sample is the labels with the smallest id hashes, so reruns agree. Missing
     labels are ignored, and of conflicting ones 1 counts. Without any labelled row every weight is zero and every score 0.5.
     """
+    short_batches(docs)
     sample = (
         labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
         .select(F.xxhash64("doc_id").alias("place"), "doc_id", F.col(label).cast("int").alias("label"))
@@ -113,9 +115,9 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_rows: in
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(list(batches), pa.schema([("place", pa.int64()), ("label", pa.int32()), ("features", pa.binary())]))
-        table = table.sort_by([("place", "ascending")])
         rows = [np.frombuffer(x.as_buffer(), np.int32) for x in table["features"]]
-        model = ftrl(rows, table["label"].to_numpy())
+        order = np.argsort(table["place"].to_numpy(), kind="stable")
+        model = ftrl([rows[i] for i in order], table["label"].to_numpy()[order])
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.append(model.features, -1)), pa.array(np.append(model.weights, model.intercept))], names=["feature", "weight"]
         )
@@ -136,6 +138,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_rows: in
 
 def score(docs: DataFrame, model: Model, text_column: str = "text", name: str = "score") -> DataFrame:
     """Add each whole text's probability of being toxic; null and empty texts get the intercept's."""
+    short_batches(docs)
     schema = docs.drop(name).schema.add(name, "double")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

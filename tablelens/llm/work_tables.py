@@ -20,6 +20,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def short_batches(texts: DataFrame, rows: int = 1000) -> None:
+    """Hand texts to Python ``rows`` at a time, unless the session already sets fewer.
+
+    Spark's default of 10,000 suits narrow rows; with whole texts a batch is held several times over, in
+    the executor and in its Python workers.
+    """
+    setting, conf = "spark.sql.execution.arrow.maxRecordsPerBatch", texts.sparkSession.conf
+    if not 0 < int(conf.get(setting)) <= rows:
+        conf.set(setting, str(rows))
+
+
 def id_list(df: DataFrame, name: str, max_rows: int = 1_000_000) -> DataFrame:
     """Store a table of ids for a semi or anti join; up to ``max_rows`` of them are broadcast, more are shuffled."""
     ids = stored(df, name)
