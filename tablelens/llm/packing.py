@@ -19,6 +19,7 @@ from tablelens.sources.tables import read_table
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MAX_KNOWN = 400_000
 PACK_TOKENS = 4_000_000
+BATCH_ROWS = 200
 
 _LETTER = np.array([b < 128 and chr(b).isalpha() for b in range(256)])
 # First bytes of two-byte letters (U+00C0 to U+02FF); the white space beyond ASCII starts otherwise.
@@ -156,9 +157,9 @@ ROW_SCHEMA = (
 def _packed(ids: list[np.ndarray], docs: list, capacity: int, padding: int) -> Iterator[pa.RecordBatch]:
     pieces = [(d, at, tokens[at : at + capacity]) for d, tokens in zip(docs, ids, strict=True) for at in range(0, len(tokens), capacity)]
     rows = best_fit_decreasing(np.array([len(p[2]) for p in pieces], np.int64), capacity)
-    for first in range(0, len(rows), 2000):
+    for first in range(0, len(rows), BATCH_ROWS):
         columns: list[list] = [[] for _ in range(6)]
-        for row in rows[first : first + 2000]:
+        for row in rows[first : first + BATCH_ROWS]:
             parts = [pieces[i] for i in row]
             lengths = [len(p[2]) for p in parts]
             used = sum(lengths)

@@ -1,7 +1,7 @@
 """Words and word shingles of whole texts, hashed with NumPy over Arrow buffers.
 
 A word is a maximal run of bytes other than space, tab, line feed, vertical tab, form feed and
-carriage return; A-Z are lower-cased. Texts are handled in blocks of a few megabytes, so a task's
+carriage return; A-Z are lower-cased. Texts are handled in blocks of a quarter megabyte, so a task's
 memory follows the longest single text and not the size of its partition.
 """
 
@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15 | 5)
 
 IS_SPACE = np.zeros(256, dtype=bool)
