@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablelens.llm import hyperminhash as hmh
-from tablelens.llm.words import mix, shingle_sets, text_blocks
+from tablelens.llm.words import distinct, mix, shingle_sets, text_blocks
 from tablelens.llm.work_tables import connected_components, id_list, short_batches, stored
 from tablelens.sources.tables import read_table
 
 SMALL_BUCKET = 24
 HUBS = 6
+TILE_DOCS = 512
+TILE_SHINGLES = 1 << 18
+COLUMNS = 4096
 
 
 def _set_hash(values: np.ndarray, salt: int) -> int:
@@ -61,17 +64,22 @@ def _bands(sketched: DataFrame) -> DataFrame:
     return sketched.select("doc_id", "sketch").mapInArrow(run, "doc_id long, key long")
 
 
-def candidate_pairs(sketched: DataFrame) -> DataFrame:
-    """Pairs (a, b) of documents that share a band, without all pairs of a large bucket.
+def band_buckets(sketched: DataFrame) -> DataFrame:
+    """Documents that share a band with others: key, doc_id and the bucket's number of members."""
+    bands = stored(_bands(sketched), "bands")
+    sizes = bands.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
+    return stored(bands.join(sizes, "key"), "buckets")
+
+
+def candidate_pairs(shared: DataFrame) -> DataFrame:
+    """Pairs (a, b) of documents that share a bucket, without all pairs of a large one.
 
     Members of a bucket of up to SMALL_BUCKET documents are paired with each other. In a larger one
     every member is paired with the HUBS members that share the most buckets with others. In a group
     of edited copies these are the texts closest to the original, to which the others link; copies
     that share an edit which the hubs lack also meet in the smaller buckets that the edit makes.
+    Links that this leaves out are found by links_between_groups.
     """
-    bands = stored(_bands(sketched), "bands")
-    sizes = bands.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
-    shared = stored(bands.join(sizes, "key"), "buckets")
     small = (
         shared.where(F.col("members") <= SMALL_BUCKET)
         .groupBy("key")
@@ -144,6 +152,107 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(run, "a long, b long")
 
 
+def _shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many members each set on the left has in common with each one on the right."""
+    sides = [(np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])) for sets in (left, right)]
+    both = np.intersect1d(*(distinct(values) for values, _ in sides), assume_unique=True)
+    counts = np.zeros((len(left), len(right)), np.float32)
+    if len(both) == 0:
+        return counts.astype(np.int64)
+    places = []
+    for values, owner in sides:
+        at = np.minimum(np.searchsorted(both, values), len(both) - 1)
+        found = both[at] == values
+        places.append((at[found], owner[found]))
+    for first in range(0, len(both), COLUMNS):
+        tables = []
+        for (at, owner), sets in zip(places, (left, right), strict=True):
+            here = (at >= first) & (at < first + COLUMNS)
+            table = np.zeros((len(sets), min(COLUMNS, len(both) - first)), np.float32)
+            table[owner[here], at[here] - first] = 1
+            tables.append(table)
+        counts += tables[0] @ tables[1].T
+    return counts.astype(np.int64)
+
+
+def _joining(a: list[int], b: list[int]) -> list[int]:
+    """Which of the links a-b are enough to connect all that they connect together."""
+    parent: dict[int, int] = {}
+
+    def root(x: int) -> int:
+        while (up := parent.get(x, x)) != x:
+            parent[x] = parent.get(up, up)
+            x = up
+        return x
+
+    needed = []
+    for k, ends in enumerate(zip(a, b, strict=True)):
+        x, y = map(root, ends)
+        if x != y:
+            parent[x] = y
+            needed.append(k)
+    return needed
+
+
+def links_between_groups(docs: DataFrame, shared: DataFrame, labels: DataFrame, shingle_words: int, percent: int) -> DataFrame | None:
+    """Links (a, b) between documents that share a large bucket but are not connected yet; None if there are no such documents.
+
+    labels: node and component of the documents connected so far. Full sets are compared, all with all,
+    except for documents already connected to most others of their surroundings: these are compared with
+    the rest only. Sets are dealt into tiles by size, and each pair of tiles whose sizes allow a link is a
+    piece of work of its own, so that no task holds a whole group. The work grows with the number
+    of documents times the number of those outside the largest component.
+    """
+    large = shared.where(F.col("members") > SMALL_BUCKET).select("key", "doc_id")
+    large = large.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("key", "doc_id", F.coalesce("component", "doc_id").alias("label"))
+    large = stored(large, "bucket_labels")
+    mixed = id_list(large.groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least < most").drop("most"), "mixed_buckets")
+    if mixed.isEmpty():
+        return None
+    members = stored(large.join(mixed, "key").select("doc_id", "label", "least").distinct(), "unconnected")
+    areas = id_list(connected_components(members, "label", "least").toDF("label", "area"), "areas")
+    members = stored(members.select("doc_id", "label").distinct().join(areas, "label"), "area_members")
+    main = members.groupBy("area", "label").count().groupBy("area").agg(F.max_by("label", F.struct("count", "label")).alias("main"))
+
+    ids = id_list(members.select("doc_id"), "unconnected_ids")
+    sets = stored(_full_sets(docs, ids, shingle_words).dropDuplicates(["doc_id"]), "unconnected_sets")
+    size = F.octet_length("members") / 8
+    step = 1.001 * max(np.log(100 / max(percent, 1)), 0.01)  # linked sets are at most one step apart
+    kind = ["area", "is_main", "step"]
+    sized = (
+        members.join(F.broadcast(main) if areas.count() <= 1_000_000 else main, "area")
+        .withColumn("is_main", F.col("label") == F.col("main"))
+        .join(sets.select("doc_id", size.alias("size")), "doc_id")
+        .select("doc_id", "label", "area", "is_main", "size", F.floor(F.log("size") / F.lit(float(step))).alias("step"))
+    )
+    sized = stored(sized, "sized")
+    parts = sized.groupBy(*kind).agg(F.ceil(F.greatest(F.sum("size") / TILE_SHINGLES, F.count("*") / TILE_DOCS)).alias("parts"))
+    parts = stored(parts, "tile_counts")
+    tile = F.xxhash64(*kind, "part").alias("tile")
+    tiles = parts.select(*kind, F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")).select(*kind, tile)
+    x, y = tiles.alias("x"), tiles.alias("y")
+    meets = "x.area = y.area and x.tile <= y.tile and not (x.is_main and y.is_main) and abs(x.step - y.step) <= 1"
+    work = x.join(y, F.expr(meets)).select(F.col("x.tile").alias("left"), F.col("y.tile").alias("right"))
+    work = work.select("left", "right", F.posexplode(F.array("left", "right")).alias("side", "tile"))
+    dealt = sized.join(F.broadcast(parts), kind).withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts"))).select("doc_id", "label", tile)
+    rows = dealt.join(id_list(work, "tile_pairs"), "tile").join(sets, "doc_id").select("left", "right", "side", "doc_id", "label", "members")
+
+    def run(table: pa.Table) -> pa.Table:
+        side = table["side"].to_numpy()
+        sets = [np.frombuffer(m.as_buffer(), np.uint64) for m in table["members"]]
+        doc, label, size = table["doc_id"].to_numpy(), table["label"].to_numpy(), np.array([len(s) for s in sets])
+        a, b = np.flatnonzero(side == 0), np.flatnonzero(side == 1)
+        if len(a) == 0 or len(b) == 0:
+            return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+        both = _shared_counts([sets[k] for k in a], [sets[k] for k in b])
+        alike = 100 * both >= percent * (size[a][:, None] + size[b] - both)
+        row, column = np.nonzero(alike & (label[a][:, None] != label[b]))
+        needed = np.array(_joining(label[a[row]].tolist(), label[b[column]].tolist()), np.int64)
+        return pa.table({"a": doc[a[row[needed]]], "b": doc[b[column[needed]]]})
+
+    return rows.groupBy("left", "right").applyInArrow(run, "a long, b long")
+
+
 def near_duplicates(
     docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -165,10 +274,14 @@ def near_duplicates(
     single = members.where("n_shingles > 0 and doc_id = first_id").groupBy("doc_id").agg(F.min("sketch").alias("sketch"))
     single = stored(single, "single")
 
-    likely = stored(_likely(candidate_pairs(single), single, percent), "likely")
+    shared = band_buckets(single)
+    likely = stored(_likely(candidate_pairs(shared), single, percent), "likely")
     ids = id_list(likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "likely_ids")
     sets = stored(_full_sets(docs, ids, shingle_words).dropDuplicates(["doc_id"]), "sets")
     labels = connected_components(_confirmed(likely, sets, percent))
+    more = links_between_groups(docs, shared, labels, shingle_words, percent)
+    if more is not None:
+        labels = connected_components(labels.toDF("a", "b").union(more))
     return (
         members.drop("sketch")
         .join(labels.withColumnRenamed("node", "first_id"), "first_id", "left")

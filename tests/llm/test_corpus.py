@@ -78,6 +78,19 @@ def test_near_copies_match_brute_force(spark):
     assert {r.doc_id: r.n_shingles for r in found} == {i: len(shingle_set(t, 3)) for i, t in texts.items()}
 
 
+def test_edited_copies_without_their_original_match_brute_force(spark):
+    """Most copies are too far from each central one and are linked through others only."""
+    rng, base, texts = random.Random(8), [f"b{i}" for i in range(400)], {}
+    for i in range(500):
+        copy = list(base)
+        for place in rng.sample(range(400), rng.choice([6, 7])):
+            copy[place] = f"e{rng.randrange(10**6)}"
+        texts[i] = " ".join(copy)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = near_dedup.near_duplicates(docs, 3, 85).collect()
+    assert {r.doc_id: r.component_id for r in found} == brute_components(texts, 3, 85)
+
+
 def test_near_copies_of_odd_rows(odd_docs, no_docs):
     rows = near_dedup.near_duplicates(odd_docs, 3, 85).collect()
     label = {r.doc_id: r.component_id for r in rows}
