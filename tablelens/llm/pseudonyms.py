@@ -20,6 +20,8 @@ from tablelens.llm.work_tables import short_batches
 from tablelens.sources.tables import read_table
 
 ROUNDS = 8
+PHONE = r"(?<![\d+])(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
+CARD_SHAPES = {(4, 4, 4, 4), (4, 6, 5), (4, 6, 4)}
 FIRST_DAY, DAYS = datetime.date(1900, 1, 1).toordinal(), 73_049  # to the end of 2099
 
 
@@ -62,37 +64,74 @@ def _refill(text: str, digits: str) -> str:
     return re.sub(r"\d", lambda _: next(new), text, flags=re.ASCII)
 
 
-def _card(text: str, key: bytes, undo: bool) -> str | None:
-    digits = re.sub(r"\D", "", text)
-    if check_digit(digits[:-1]) != digits[-1] or len(set(digits)) == 1:
-        return None
-    size = 10 ** (len(digits) - 2)
-    payload = digits[0] + str(permute(int(digits[1:-1]), size, key, f"card{len(digits)}", undo)).zfill(len(digits) - 2)
-    return _refill(text, payload + check_digit(payload))
-
-
 def _phone_valid(number: int) -> bool:
+    """Whether the number can be in use; others are taken for phone numbers only behind a country code."""
     return number // 10**9 >= 2 and number // 10**6 % 10 >= 2
 
 
+def _holds_phone(text: str) -> bool:
+    found = (re.sub(r"\D", "", m[0]) for m in re.finditer(PHONE, text, re.ASCII))
+    return any(len(digits) > 10 or _phone_valid(int(digits)) for digits in found)
+
+
+def _card_span(run: str) -> tuple[int, int] | None:
+    """Where a valid card number stands in a run of digit groups.
+
+    Next to it can stand an expiry date, a security code or another number. Parts grouped as cards usually are
+    come first, then the whole run, then other parts whose groups have three digits or more. Of these, parts that
+    hold a phone number are no cards.
+    """
+    groups = [m.span() for m in re.finditer(r"\d+", run, re.ASCII)]
+    parts = []
+    for i in range(len(groups)):
+        for j in range(i + 1, len(groups) + 1):
+            shape = tuple(b - a for a, b in groups[i:j])
+            whole = j - i == len(groups)
+            if 13 <= sum(shape) <= 19 and (whole or min(shape) >= 3):
+                parts.append((shape not in CARD_SHAPES, not whole, i, -j, groups[i][0], groups[j - 1][1]))
+    for unusual, *_, start, end in sorted(parts):
+        digits = re.sub(r"\D", "", run[start:end])
+        if check_digit(digits[:-1]) == digits[-1] and len(set(digits)) > 1 and (not unusual or not _holds_phone(run[start:end])):
+            return start, end
+    return None
+
+
+def _card(run: str, key: bytes, undo: bool) -> tuple[int, int, str] | None:
+    """Start, end and pseudonym of the run's card number. The pseudonym is found at the same place again."""
+    span = _card_span(run)
+    if span is None:
+        return None
+    start, end = span
+    digits = re.sub(r"\D", "", run[start:end])
+    middle = int(digits[1:-1])
+    while True:
+        middle = permute(middle, 10 ** (len(digits) - 2), key, f"card{len(digits)}", undo)
+        payload = digits[0] + str(middle).zfill(len(digits) - 2)
+        new = _refill(run[start:end], payload + check_digit(payload))
+        if _card_span(run[:start] + new + run[end:]) == span:
+            return start, end, new
+
+
 def _phone(text: str, key: bytes, undo: bool) -> str | None:
     digits = re.sub(r"\D", "", text)
     country, number = digits[:-10], int(digits[-10:])
-    if not _phone_valid(number):
+    valid = _phone_valid(number)
+    if not valid and not country:
         return None
-    return _refill(text, country + str(_walk(number, 10**10, key, "phone", _phone_valid, undo)))
+    return _refill(text, country + str(_walk(number, 10**10, key, "phone", lambda n: _phone_valid(n) == valid, undo)).zfill(10))
 
 
-def _address_valid(number: int) -> bool:
+def _address_public(number: int) -> bool:
     return 1 <= number >> 24 <= 223 and number >> 24 != 127
 
 
 def _address(text: str, key: bytes, undo: bool) -> str | None:
     parts = [int(p) for p in text.split(".")]
-    number = int.from_bytes(bytes(parts), "big") if max(parts) < 256 else 0
-    if not _address_valid(number):
+    if max(parts) > 255:
         return None
-    return ".".join(map(str, _walk(number, 1 << 32, key, "address", _address_valid, undo).to_bytes(4, "big")))
+    number = int.from_bytes(bytes(parts), "big")
+    public = _address_public(number)
+    return ".".join(map(str, _walk(number, 1 << 32, key, "address", lambda n: _address_public(n) == public, undo).to_bytes(4, "big")))
 
 
 def _date(text: str, key: bytes, undo: bool) -> str | None:
@@ -126,16 +165,17 @@ def _mail(text: str, key: bytes, undo: bool) -> str | None:
     return "".join(reversed(out)) + "@" + domain
 
 
-KINDS: list[tuple[str, str, Callable[[str, bytes, bool], str | None]]] = [
+KINDS: list[tuple[str, str, Callable[[str, bytes, bool], str | tuple[int, int, str] | None]]] = [
     ("mail", r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}", _mail),
     ("date", r"(?<![\d.])(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})(?![\d]|\.\d)", _date),
     ("address", r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\d|\.\d)", _address),
-    ("phone", r"(?<![\d+])(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)", _phone),
+    ("phone", PHONE, _phone),
     ("card", r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d]|-\d)", _card),
 ]
 _ANY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern, _ in KINDS), re.ASCII)
 _RULES = {kind: rule for kind, _, rule in KINDS}
 _HINT = re.compile(r"[0-9@]")
+_FIRST_GROUP = re.compile(r"\D*\d*", re.ASCII)
 
 
 def pseudonymise(text: str, key: bytes, undo: bool = False) -> tuple[str, list[tuple[str, int, int]]]:
@@ -144,22 +184,27 @@ def pseudonymise(text: str, key: bytes, undo: bool = False) -> tuple[str, list[t
     if not _HINT.search(text):
         return text, found
 
-    def replace(match: re.Match) -> str:
+    out, done, at = [], 0, 0
+    while match := _ANY.search(text, at):
         new = _RULES[match.lastgroup](match[0], key, undo)
-        if new is None:
-            return match[0]
-        found.append((match.lastgroup, match.start(), len(match[0])))
-        return new
-
-    return _ANY.sub(replace, text), found
+        if new is None:  # another value can start at the next group of digits
+            at = _FIRST_GROUP.match(text, match.start()).end()
+            continue
+        start, end, new = new if isinstance(new, tuple) else (0, len(match[0]), new)
+        start, at = match.start() + start, match.start() + end
+        found.append((match.lastgroup, start, at - start))
+        out += [text[done:start], new]
+        done = at
+    return "".join([*out, text[done:]]), found
 
 
 def pseudonymised(docs: DataFrame, key: bytes) -> DataFrame:
     """Replace personal values in every whole text of (doc_id, text).
 
     Returns doc_id, text, n_values and found (kind, start and length of each value in the old text).
-    Kinds: card numbers with a right check digit, phone numbers of the North American plan, public IPv4
-    addresses, calendar dates of 1900 to 2099 and e-mail names. Null texts stay null.
+    Kinds: card numbers with a right check digit, phone numbers of the North American plan (behind a country
+    code, any ten digits), IPv4 addresses, calendar dates of 1900 to 2099 and e-mail names. Public addresses
+    stay public and others do not become so. Null texts stay null.
     """
     short_batches(docs)
     kinds = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("length", pa.int32())]))

@@ -251,6 +251,25 @@ def test_pseudonyms_keep_format_and_can_be_undone(value):
         assert re.sub(r"\w", "0", new) == re.sub(r"\w", "0", value)
 
 
+@pytest.mark.parametrize(
+    ("text", "values"),
+    [
+        ("card 4111 1111 1111 1111 12/26", ["4111 1111 1111 1111"]),
+        ("card 4111 1111 1111 1111 123.", ["4111 1111 1111 1111"]),
+        ("no 12 4111-1111-1111-1111 12/26/2024", ["4111-1111-1111-1111", "12/26/2024"]),
+        ("room 123 415-555-2671", ["415-555-2671"]),
+        ("call +1 (017) 555-7713", ["+1 (017) 555-7713"]),
+        ("hosts 127.0.0.1, 0.4.5.6 and 240.1.2.3", ["127.0.0.1", "0.4.5.6", "240.1.2.3"]),
+    ],
+)
+def test_pseudonyms_reach_values_next_to_other_digits_and_all_of_a_format(text, values):
+    """The numbers are made up or well-known test numbers."""
+    for key in (KEY, *(bytes([k]) for k in range(1, 40))):
+        new, found = pseudonyms.pseudonymise(text, key)
+        assert [text[start : start + length] for _, start, length in found] == values
+        assert not any(value in new for value in values) and pseudonyms.pseudonymise(new, key, undo=True)[0] == text
+
+
 def test_pseudonyms_leave_invalid_values_and_link_equal_ones(odd_docs, no_docs):
     for text in ["4111 1111 1111 1112", "2023-02-29", "999.1.1.1", "version 3.2.1", "(115) 555-2671"]:
         assert pseudonyms.pseudonymise(text, KEY) == (text, [])
