@@ -5,7 +5,8 @@ of those only the first ``length`` bytes. So each text is first reduced to ancho
 ``length`` bytes, the position with the smallest hash of the next GRAM bytes. Equal strings choose equal
 anchors, so whatever repeats meets at a repeated anchor. The text around these, one row for each
 different surrounding, is then sorted as a suffix array is built column by column: every round puts one
-more byte in front of all rows and updates their order, in which equal strings become neighbours.
+more byte in front of all rows and updates their order, in which equal strings become neighbours. Anchors
+with very many surroundings are not sorted in one place: their strings are compared by 128-bit hashes.
 """
 
 from __future__ import annotations
@@ -18,10 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.llm.words import BYTE_VALUES, Block, mix, span_hashes, text_blocks
-from tablelens.llm.work_tables import short_batches, stored
+from tablelens.llm.work_tables import id_list, short_batches, stored
 from tablelens.sources.tables import read_table
 
 GRAM = 32
+CROWDED = 50_000
+OTHER_VALUES = mix(BYTE_VALUES)
 
 
 def _anchors(block: Block, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -194,19 +197,49 @@ def _covered_strings(around: DataFrame, length: int) -> DataFrame:
     return ordered.mapInArrow(run, "doc_id long, first long, last long")
 
 
-def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
+def _covered_by_hash(around: DataFrame, length: int) -> DataFrame:
+    """The same for anchors with too many surroundings for one task: every string that covers the anchor is
+    hashed, and the earliest of each hash is found by a partial aggregate."""
+    reach = length - GRAM
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            data = np.frombuffer(b"".join(batch.column("bytes").to_pylist()), np.uint8)
+            doc, place = batch.column("doc_id").to_numpy(), batch.column("place").to_numpy()
+            first, at = place >> 32, (place >> 32) + (place & 0xFFFF)
+            start = at[:, None] - reach + np.arange(reach + 1)
+            row, column = np.nonzero((start >= first[:, None]) & (start <= (first + (place >> 16 & 0xFFFF))[:, None]))
+            begin = row * (reach + length) + column
+            a, b = (span_hashes(data, begin, begin + length, values).view(np.int64) for values in (BYTE_VALUES, OTHER_VALUES))
+            yield _batch("a b doc_id start", a, b, doc[row], start[row, column])
+
+    strings = stored(around.mapInArrow(run, "a long, b long, doc_id long, start long"), "crowded_strings")
+    spot = F.struct("doc_id", "start")
+    earliest = strings.groupBy("a", "b").agg(F.min(spot).alias("earliest"), F.max(spot).alias("latest")).where("earliest < latest")
+    repeats = strings.join(id_list(earliest.drop("latest"), "earliest_strings"), ["a", "b"]).where(spot > F.col("earliest"))
+    return repeats.select("doc_id", F.col("start").alias("first"), F.col("start").alias("last"))
+
+
+def without_repeats(docs: DataFrame, length: int = 100, crowded: int = CROWDED) -> DataFrame:
     """Cut every byte covered by a string of ``length`` bytes that also starts earlier (smaller doc_id, or
     earlier in the same text); strings never cross texts, and overlapping ones count.
 
     docs: doc_id, text. Returns doc_id, n_bytes, n_removed, n_spans (maximal removed runs) and kept, the
     remaining bytes. Null counts as empty. Rows that repeat an id count as one text; texts without an id
-    are returned whole and not compared.
+    are returned whole and not compared. Anchors with more than ``crowded`` different surroundings are spread
+    over tasks.
     """
     short_batches(docs)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     known = docs.where("doc_id is not null")
     anchors = stored(repeated_anchors(anchor_table(known, length)), "repeated_anchors")
-    near = _covered_strings(surroundings(known, anchors.where("not covered"), length), length)
+    is_open = anchors.where("not covered")
+    many = id_list(is_open.groupBy("gram").count().where(F.col("count") > crowded).select("gram"), "crowded_anchors")
+    if many.isEmpty():
+        near = _covered_strings(surroundings(known, is_open, length), length)
+    else:
+        near = _covered_strings(surroundings(known, is_open.join(many, "gram", "left_anti"), length), length)
+        near = near.union(_covered_by_hash(surroundings(known, is_open.join(many, "gram", "left_semi"), length), length))
     whole = anchors.where("covered").select("doc_id", F.shiftright("place", 32).alias("first"), (F.shiftright("place", 32) + F.shiftright("place", 16).bitwiseAND(0xFFFF)).alias("last"))
 
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -142,6 +142,21 @@ def test_repeats_match_brute_force(spark, no_docs):
     assert repeated_text.without_repeats(no_docs).count() == 0
 
 
+def test_a_common_line_between_different_neighbours_is_spread_over_tasks(spark, monkeypatch):
+    line, sizes, by_sorting = sentence(7, 12)[:50], [], repeated_text._covered_strings
+
+    def watched(around, length):
+        sizes.append(around.groupBy("gram").count().agg(F.max("count")).first()[0] or 0)
+        return by_sorting(around, length)
+
+    monkeypatch.setattr(repeated_text, "_covered_strings", watched)
+    texts = {i: f"{sentence(200 + i % 45, 25)} {line} {sentence(300 + i % 50, 25)}" for i in range(90)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4)
+    found = repeated_text.without_repeats(docs, crowded=20).collect()
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, hashlib.sha256(r.kept).hexdigest()) for r in found} == brute_repeats(texts, 100)
+    assert max(sizes) <= 20
+
+
 def test_repeats_of_odd_rows(odd_docs):
     rows = repeated_text.without_repeats(odd_docs).collect()
     assert len(rows) == odd_docs.count() and {r.n_removed for r in rows if r.doc_id == 5} == {0}
