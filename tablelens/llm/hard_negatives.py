@@ -96,8 +96,12 @@ class Best:
         self.ids[slots[touched]] = number[kept].reshape(-1, self.k)
 
 
-def walk(anchors: Anchors, best: Best, ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray, low_percent: int) -> None:
-    """Let every anchor walk its group's list of candidates until none further down can enter its result."""
+def walk(anchors: Anchors, best: Best, ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray, low_percent: int) -> int:
+    """Let every anchor walk its group's list of candidates until none further down can enter its result.
+
+    Returns how many pairs of an anchor and a candidate were scored.
+    """
+    scored = 0
     length = np.linalg.norm(vectors, axis=1)
     for group in np.unique(anchors.groups):
         members = np.flatnonzero(anchors.groups == group)
@@ -123,6 +127,7 @@ def walk(anchors: Anchors, best: Best, ids: np.ndarray, labels: np.ndarray, vect
                 break
             rows, some = members[going], order[start : start + STRIDE]
             scores = anchors.vectors[rows] @ vectors[some].T
+            scored += scores.size
             same = anchors.labels[rows][:, None] == labels[some]
             if anchors.positives is None:
                 allowed = same & (anchors.ids[rows][:, None] != ids[some])
@@ -133,6 +138,7 @@ def walk(anchors: Anchors, best: Best, ids: np.ndarray, labels: np.ndarray, vect
                 positive = anchors.positives[rows, place][:, None]
                 allowed = (low_percent * positive <= 100 * scores) & (scores <= positive)
                 best.offer(rows * anchors.positives.shape[1] + place, np.where(allowed, scores, -np.inf), ids[some])
+    return scored
 
 
 def _search(rows: DataFrame, anchors: Anchors, k: int, scale: int, low_percent: int) -> DataFrame:

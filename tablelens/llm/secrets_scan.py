@@ -38,13 +38,13 @@ Span = tuple[int, int, int]
 
 def pattern_spans(text: str) -> tuple[list[Span], list[tuple[str, str]]]:
     """Spans (start, place of the kind, end) that the patterns find, and their values as (kind, value)."""
-    spans, values = [], []
+    found = []
     for place, (kind, (pattern, group, least)) in enumerate(PATTERNS.items()):
         for match in pattern.finditer(text):
             if match.end(group) - match.start(group) >= least:
-                spans.append((match.start(), place, match.end()))
-                values.append((kind, match[group]))
-    return sorted(spans), values
+                found.append(((match.start(), place, match.end()), (kind, match[group])))
+    found.sort()
+    return [span for span, _ in found], [value for _, value in found]
 
 
 def other_candidates(text: str, spans: list[Span]) -> Iterator[re.Match]:
@@ -111,8 +111,8 @@ def learn_formats(docs: DataFrame, max_examples: int = 3000, text_column: str =
 def credential_spans(docs: DataFrame, formats: CredentialFormats, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The credentials of each text, one row per input row: doc_id and spans.
 
-    A span has start and end (code points, end exclusive), kind, by_pattern and score: the log-odds of a value
-    found by its format, null for one found by a pattern. Spans stand in order of start, then kind; those of
+    A span has start and end (code points, end exclusive), kind, by_pattern and score: the log-odds that its value
+    is a credential. What a pattern finds stays whatever its score; other runs need a score above zero. Spans stand in order of start, then kind; those of
     different patterns may overlap. Null and empty texts have none, and rows that repeat an id each give a row.
     """
     short_batches(docs)
@@ -125,13 +125,13 @@ def credential_spans(docs: DataFrame, formats: CredentialFormats, id_column: str
             rows = []
             for text in batch.column(1):
                 text = text.as_py() or ""
-                spans, _ = pattern_spans(text)
-                found = [(start, place, end, None) for start, place, end in spans]
+                spans, values = pattern_spans(text)
+                found = [(*span, True, shared.value.judge(value)[0]) for span, (_, value) in zip(spans, values, strict=True)]
                 for match in other_candidates(text, spans):
                     score, best = shared.value.judge(match[0])
                     if score > 0:
-                        found.append((match.start(), KINDS.index(best), match.end(), score))
-                rows.append([{"start": s, "end": e, "kind": KINDS[k], "by_pattern": score is None, "score": score} for s, k, e, score in sorted(found, key=lambda x: x[:3])])
+                        found.append((match.start(), KINDS.index(best), match.end(), False, score))
+                rows.append([{"start": s, "end": e, "kind": KINDS[k], "by_pattern": fixed, "score": score} for s, k, e, fixed, score in sorted(found)])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, kind)], names=["doc_id", "spans"])
 
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
@@ -143,10 +143,18 @@ def listed(spans: F.Column) -> F.Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def credential_report(docs: DataFrame, max_examples: int = 3000) -> DataFrame:
+    """Learn the formats from all texts and list each text's credentials, one row per input row.
+
+    Columns: doc_id; n_assign, n_access and n_hex, how many spans each pattern finds; base_sha256, the checksum
+    of these spans as text; spans, all spans as text (kind:start:end, joined by commas; empty if there are none).
+    """
+    found = credential_spans(docs, learn_formats(docs, max_examples))
+    by_pattern = F.filter("spans", lambda s: s["by_pattern"])
+    count = lambda kind: F.size(F.filter(by_pattern, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, KINDS), F.sha2(listed(by_pattern), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
 def document_credentials(spark: SparkSession, folder: str) -> DataFrame:
-    """Credentials in all documents: how many each pattern finds, a checksum of these, and all spans."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    found = credential_spans(docs, learn_formats(docs))
-    fixed = F.filter("spans", lambda s: s["by_pattern"])
-    count = lambda kind: F.size(F.filter("spans", lambda s: s["by_pattern"] & (s["kind"] == kind))).cast("long").alias(f"n_{kind}")
-    return found.select("doc_id", *map(count, KINDS), F.sha2(listed(fixed), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+    """Credentials in all documents."""
+    return credential_report(read_table(spark, folder, "documents"))
