@@ -5,16 +5,14 @@ import os
 
 import duckdb
 
-TABLES = ["manifest_train", "manifest_test", "manifest_csv_lines", "cell_patches", "ports"]
 
-
-def duck_rows(folder: str, sql: str, tables=TABLES):
+def duck_rows(folder: str, sql: str):
+    """Column names and rows of a query over all tables of a folder."""
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in tables:
-        path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for name in os.listdir(folder):
+        if name.endswith(".parquet"):
+            con.execute(f"CREATE VIEW {name.removesuffix('.parquet')} AS SELECT * FROM read_parquet('{os.path.join(folder, name)}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
