@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.llm.words import distinct, mix, shingle_sets, shingles, text_blocks
-from tablelens.llm.work_tables import id_list, short_batches
+from tablelens.llm.work_tables import id_list, short_batches, with_row_ids
 from tablelens.sources.tables import read_table
 
 HASHES = 64
 ITEMS_PER_SEARCH = 50_000
 FILTER_BITS = 22
+ROW = "_row_id"
 
 _SALTS = mix(np.arange(1, HASHES + 1, dtype=np.uint64))
 
@@ -33,7 +34,7 @@ def minhashes(values: np.ndarray) -> np.ndarray:
 class ItemIndex:
     """Signatures of benchmark items by size class, and their exact shingle sets."""
 
-    def __init__(self, ids: list[int], texts: list[str | None], shingle_words: int, threshold: float):
+    def __init__(self, ids: list[int | None], texts: list[str | None], shingle_words: int, threshold: float):
         self.threshold = threshold
         kept = [(i, s) for block in text_blocks(pa.array(texts, pa.string())) for i, s in zip(ids[block.first : block.first + len(block)], shingle_sets(block, shingle_words)[0], strict=True) if len(s)]
         self.ids = [i for i, _ in kept]
@@ -77,16 +78,16 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, shingle_words: int =
 
     docs: doc_id, text. benchmark: item_id, text. Returns doc_id, item_id, item_shingles and shared.
     Items without words match nothing; an item shorter than a shingle is found in texts that consist of
-    it alone. Every task holds the items of one search; beyond ITEMS_PER_SEARCH there are several.
+    it alone. Null texts hold nothing; items without an id are found too. Every task holds the items of one search; beyond ITEMS_PER_SEARCH there are several.
     """
     short_batches(docs)
-    items = benchmark.select("item_id", "text").where("item_id is not null")
+    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text")
     searches = -(-items.count() // ITEMS_PER_SEARCH)
     schema = "doc_id long, item_id long, item_shingles long, shared long"
     found = docs.sparkSession.createDataFrame([], schema)
     for part in range(searches):
-        rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(searches)) == part).distinct().orderBy("item_id").toPandas()
-        index = ItemIndex(rows["item_id"].tolist(), rows["text"].tolist(), shingle_words, threshold)
+        rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(searches)) == part).distinct().orderBy("item_id", "text").collect()
+        index = ItemIndex([r["item_id"] for r in rows], [r["text"] for r in rows], shingle_words, threshold)
         shared = docs.sparkSession.sparkContext.broadcast(index)
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
@@ -106,9 +107,11 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, shingle_words: int =
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Documents in which no benchmark item was found."""
-    leaks = id_list(benchmark_leaks(docs, benchmark).select("doc_id").distinct(), "leaking_ids")
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    """Documents in which no benchmark item was found. Rows without an id, and different texts under one id, are judged one by one."""
+    rows = with_row_ids(docs, ROW)
+    leaks = benchmark_leaks(rows.select(F.col(ROW).alias("doc_id"), "text"), benchmark)
+    leaking = id_list(leaks.select(F.col("doc_id").alias(ROW)).distinct(), "leaking_ids")
+    return rows.join(leaking, ROW, "left_anti").select(*docs.columns)
 
 
 def benchmark_leaks_in_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -113,12 +113,14 @@ def cyclic_weights(sources: DataFrame, cycle: tuple[int, ...] = (3, 1, 2)) -> Da
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The mix itself: each document of (doc_id, text, source, ...) repeated as often as the mix takes it."""
-    columns = docs.columns
+    """The mix itself: each document of (doc_id, text, source, ...) repeated as often as the mix takes it.
+
+    Further columns stay as they are. Null and empty texts have no words and follow their place in the seeded order.
+    """
     sized = stored(docs.select("doc_id", "source", word_count("text").alias("size")), "sizes")
     cuts = mixture_cuts(sized, cyclic_weights(sized))
-    taken = take(docs.select("*", word_count("text").alias("size")), cuts).where("copies > 0")
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*columns)
+    taken = take(docs.select("doc_id", "source", word_count("text").alias("size"), F.struct("*").alias("row")), cuts).where("copies > 0")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablelens.llm import hyperminhash as hmh
 from tablelens.llm.words import distinct, mix, shingle_sets, text_blocks
-from tablelens.llm.work_tables import connected_components, id_list, short_batches, stored
+from tablelens.llm.work_tables import connected_components, id_list, short_batches, stored, with_row_ids
 from tablelens.sources.tables import read_table
 
 SMALL_BUCKET = 24
@@ -19,6 +19,7 @@ HUBS = 6
 TILE_DOCS = 512
 TILE_SHINGLES = 1 << 18
 COLUMNS = 4096
+ROW = "_row_id"
 
 
 def _set_hash(values: np.ndarray, salt: int) -> int:
@@ -298,16 +299,15 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def without_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Keep one document of each group of near copies: the one with the smallest id.
 
-    Texts without words are all kept. Of rows that repeat an id one stays; rows without an id stay.
+    Texts without words are all kept, but of rows that are equal in id and text one stays. Rows without an id,
+    and different texts under one id, are documents of their own and stay before others of their group.
     """
-    columns = docs.columns
-    found = near_duplicates(docs, shingle_words, percent)
-    found = stored(found, "near_copies")
-    dropped = id_list(found.where("not kept and doc_id is not null").select("doc_id").distinct(), "dropped_ids")
-    repeated = found.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    rest = docs.join(dropped, "doc_id", "left_anti").select(*columns)
-    if repeated.isEmpty():
-        return rest
-    repeated = stored(repeated, "repeated_ids")
-    once = rest.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*columns)
-    return rest.join(repeated, "doc_id", "left_anti").select(*columns).unionByName(once)
+    rows = with_row_ids(docs, ROW)
+    found = stored(near_duplicates(rows, shingle_words, percent, id_column=ROW), "near_copies")
+    dropped = id_list(found.where("not kept").select(F.col("doc_id").alias(ROW)).distinct(), "dropped_ids")
+    rest = rows.join(dropped, ROW, "left_anti")
+    repeated = stored(found.groupBy(F.col("doc_id").alias(ROW)).count().where("count > 1").select(ROW), "repeated_rows")
+    if not repeated.isEmpty():
+        once = rest.join(repeated, ROW, "left_semi").dropDuplicates([ROW])
+        rest = rest.join(repeated, ROW, "left_anti").unionByName(once)
+    return rest.select(*docs.columns)

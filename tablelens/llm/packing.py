@@ -12,7 +12,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 
-from tablelens.llm.words import BYTE_VALUES, Block, span_hashes, text_blocks
+from tablelens.llm.words import BYTE_VALUES, Block, text_blocks, word_hashes
 from tablelens.llm.work_tables import short_batches
 from tablelens.sources.tables import read_table
 
@@ -45,7 +45,7 @@ class PieceEncoder:
 
     def _forget(self) -> None:
         self.known, self.start, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self.ids = np.zeros(0, np.uint32)
+        self.ids, self.texts, self.place = np.zeros(0, np.uint32), np.zeros(0, np.uint8), np.zeros((0, 2), np.int64)
 
     def _learn(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> None:
         inner = data[starts] == 32  # others start a text and could merge with a neighbour
@@ -63,6 +63,18 @@ class PieceEncoder:
         self.start = np.concatenate([self.start, len(self.ids) + np.cumsum(size) - size])[order]
         self.size = np.concatenate([self.size, size])[order]
         self.known, self.ids = known[order], np.concatenate([self.ids, ids])
+        self.place = np.concatenate([self.place, np.stack([len(self.texts) + upto[:-1], length], axis=1)])[order]
+        self.texts = np.concatenate([self.texts, np.frombuffer(bytes_in_order, np.uint8)])
+
+    def _known_as_they_are(self, data: np.ndarray, starts: np.ndarray, length: np.ndarray, which: np.ndarray) -> bool:
+        """Whether all pieces equal the known ones byte for byte, and not only in their hashes."""
+        start, known_length = self.place[which].T
+        return np.array_equal(known_length, length) and np.array_equal(self.texts[np.arange(len(data)) + np.repeat(start - starts, length)], data)
+
+    def _encode_each(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
+        texts = [block.data[a:b].tobytes().decode() for a, b in zip(block.offsets[:-1], block.offsets[1:], strict=True)]
+        ids = [self.encoding.encode_to_numpy(t, disallowed_special=()).astype(np.uint32) for t in texts]
+        return np.concatenate(ids), np.cumsum([0, *map(len, ids)])
 
     def encode(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a block of texts, and the index where each text's ids start (plus the total)."""
@@ -74,7 +86,7 @@ class PieceEncoder:
         cut[block.offsets] = True
         edges = np.flatnonzero(cut)
         starts, ends = edges[:-1], edges[1:]
-        hashes = span_hashes(data, starts, ends, BYTE_VALUES)
+        hashes = word_hashes(data, starts, ends, BYTE_VALUES)
         order = np.argsort(hashes)
         ranked = hashes[order]
         new = np.concatenate([[True], ranked[1:] != ranked[:-1]])
@@ -88,6 +100,8 @@ class PieceEncoder:
             at = np.searchsorted(self.known, pieces)
         which = np.empty(len(hashes), np.int64)
         which[order] = at[np.cumsum(new) - 1]
+        if not self._known_as_they_are(data, starts, ends - starts, which):
+            return self._encode_each(block)
         size = self.size[which]
         upto = np.concatenate([[0], np.cumsum(size)])
         ids = self.ids[np.arange(upto[-1]) + np.repeat(self.start[which] - upto[:-1], size)]

@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime
 import hashlib
 import re
+import secrets
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -19,6 +20,7 @@ from tablelens.llm.words import text_blocks
 from tablelens.llm.work_tables import short_batches
 from tablelens.sources.tables import read_table
 
+KEY_SETTING = "spark.tablelens.pseudonymKey"
 ROUNDS = 8
 PHONE = r"(?<![\d+])(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
 CARD_SHAPES = {(4, 4, 4, 4), (4, 6, 5), (4, 6, 4)}
@@ -77,8 +79,8 @@ def _holds_phone(text: str) -> bool:
 def _card_span(run: str) -> tuple[int, int] | None:
     """Where a valid card number stands in a run of digit groups.
 
-    Next to it can stand an expiry date, a security code or another number. Parts grouped as cards usually are
-    come first, then the whole run, then other parts whose groups have three digits or more. Of these, parts that
+    Next to it can stand an expiry date, a security code or another number. Single groups and parts grouped as
+    cards usually are come first, then the whole run, then other parts whose groups have three digits or more. Of these, parts that
     hold a phone number are no cards.
     """
     groups = [m.span() for m in re.finditer(r"\d+", run, re.ASCII)]
@@ -88,7 +90,7 @@ def _card_span(run: str) -> tuple[int, int] | None:
             shape = tuple(b - a for a, b in groups[i:j])
             whole = j - i == len(groups)
             if 13 <= sum(shape) <= 19 and (whole or min(shape) >= 3):
-                parts.append((shape not in CARD_SHAPES, not whole, i, -j, groups[i][0], groups[j - 1][1]))
+                parts.append((j - i > 1 and shape not in CARD_SHAPES, not whole, i, -j, groups[i][0], groups[j - 1][1]))
     for unusual, *_, start, end in sorted(parts):
         digits = re.sub(r"\D", "", run[start:end])
         if check_digit(digits[:-1]) == digits[-1] and len(set(digits)) > 1 and (not unusual or not _holds_phone(run[start:end])):
@@ -223,6 +225,11 @@ def pseudonymised(docs: DataFrame, key: bytes) -> DataFrame:
     )
 
 
-def pseudonymised_documents(spark: SparkSession, folder: str, key: bytes = b"replace this key") -> DataFrame:
-    """All documents with personal values replaced. Pass a secret key of up to 64 bytes for data you publish."""
-    return pseudonymised(read_table(spark, folder, "documents"), key)
+def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with personal values replaced.
+
+    The secret key, of up to 64 bytes, is the session's setting KEY_SETTING. Without one, a random key is drawn
+    for this run and kept nowhere: equal values are still linked, but nobody can undo the pseudonyms.
+    """
+    key = spark.conf.get(KEY_SETTING, None)
+    return pseudonymised(read_table(spark, folder, "documents"), key.encode() if key else secrets.token_bytes(32))

@@ -103,13 +103,28 @@ def powers_inverse(n: int) -> np.uint64:
     return np.uint64(pow(pow(int(MULTIPLIER), n, 1 << 64), -1, 1 << 64))
 
 
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = LOWER_VALUES) -> np.ndarray:
+    """64-bit hashes of byte spans that don't overlap, in order.
+
+    Each byte is mixed with its place before the sum. Unlike span_hashes, where long spans of a certain make
+    always collide, no two spans are known to collide.
+    """
+    if len(starts) == 0:
+        return np.zeros(0, np.uint64)
+    first, end = starts[0], ends[-1]
+    place = np.arange(first, end) - np.repeat(starts, np.diff(np.append(starts, end)))
+    sums = np.zeros(end - first + 1, np.uint64)
+    np.cumsum(mix(values[data[first:end]] + place.astype(np.uint64) * MULTIPLIER), out=sums[1:])
+    return mix(sums[ends - first] - sums[starts - first] + (ends - starts).astype(np.uint64))
+
+
 def shingles(block: Block, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of the runs of ``size`` words, the index of each text's first run, and words per text.
 
     A text with fewer words gives one run holding all of them; a text without words gives none.
     """
     starts, ends, first_word = word_spans(block)
-    words = span_hashes(block.data, starts, ends)
+    words = word_hashes(block.data, starts, ends)
     counts = np.diff(first_word)
     runs = np.where(counts >= size, counts - size + 1, np.minimum(counts, 1))
     first_run = np.concatenate([[0], np.cumsum(runs)])

@@ -37,6 +37,21 @@ def id_list(df: DataFrame, name: str, max_rows: int = 1_000_000) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= max_rows else ids
 
 
+def with_row_ids(docs: DataFrame, name: str) -> DataFrame:
+    """Add a number for each different document: its doc_id, or a negative checksum of id and text where the id is null or repeated.
+
+    Rows that are equal in id and text share their number; null texts count as empty.
+    """
+    whole = F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.coalesce("text", F.lit("")))
+    checksum = -F.conv(F.substring(F.sha2(whole, 256), 1, 15), 16, 10).cast("long") - 1
+    plain = F.when(F.col("doc_id").isNull(), checksum).otherwise(F.col("doc_id").cast("long"))
+    repeated = stored(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated_ids")
+    if repeated.isEmpty():
+        return docs.withColumn(name, plain)
+    once = docs.join(repeated, "doc_id", "left_anti").select(*docs.columns, plain.alias(name))
+    return once.union(docs.join(repeated, "doc_id", "left_semi").select(*docs.columns, checksum.alias(name)))
+
+
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """For each node of a link table, the smallest node it can reach: columns node, component.
 

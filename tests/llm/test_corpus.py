@@ -100,6 +100,13 @@ def test_near_copies_of_odd_rows(odd_docs, no_docs):
     assert near_dedup.near_duplicates(no_docs).count() == 0
 
 
+def test_different_texts_under_one_id_are_kept(spark):
+    texts = [(1, sentence(1, 40)), (1, sentence(2, 40)), (1, sentence(2, 40)), (2, sentence(1, 40)), (3, sentence(3, 40)), (None, sentence(3, 40)), (None, sentence(4, 40))]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    kept = [r.text for r in near_dedup.without_near_copies(docs).collect()]
+    assert sorted(kept) == sorted(sentence(s, 40) for s in (1, 2, 3, 4))
+
+
 def test_sketch_estimates_similarity():
     rng = np.random.default_rng(0)
     shared, own = rng.integers(0, 2**63, 8000).astype(np.uint64), rng.integers(0, 2**63, (2, 1000)).astype(np.uint64)
@@ -191,6 +198,34 @@ def test_packed_rows_give_back_all_tokens(odd_docs, no_docs):
     assert packing.packed_rows(no_docs).count() == 0
 
 
+def colliding_words() -> tuple[str, str]:
+    """Two different words of 1,024 letters that have one hash under every polynomial modulo 2**64 with an odd base."""
+    places = ["ab"[i.bit_count() % 2] for i in range(1024)]
+    return "".join(places), "".join({"a": "b", "b": "a"}[c] for c in places)
+
+
+def test_long_words_with_equal_polynomials_stay_apart(spark):
+    a, b = colliding_words()
+    data = np.frombuffer((a + b).encode(), np.uint8)
+    polynomial = words.span_hashes(data, np.array([0, 1024]), np.array([1024, 2048]))
+    assert polynomial[0] == polynomial[1]
+    texts = [f"{word} {sentence(1, 4)}" for word in (a, b)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    assert near_dedup.near_duplicates(docs).where("kept").count() == 2
+    leaks = decontaminate.benchmark_leaks(docs, docs.selectExpr("doc_id as item_id", "text")).collect()
+    assert {(r.doc_id, r.item_id) for r in leaks} == {(0, 0), (1, 1)}
+
+
+def test_packing_compares_bytes_and_not_hashes(monkeypatch):
+    """Even if all words of a length had one hash, each text would get its own ids."""
+    monkeypatch.setattr(packing, "word_hashes", lambda data, starts, ends, values: (ends - starts).astype(np.uint64))
+    encoder = packing.PieceEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    for text in ("one two six", "ten two one", "one two six"):
+        block = words.Block(0, np.frombuffer(text.encode(), np.uint8), np.array([0, 4, len(text)]))
+        ids, first = encoder.encode(block)
+        assert ids.tolist() == encoder.encoding.encode(text[:4]) + encoder.encoding.encode(text[4:]) and first[-1] == len(ids)
+
+
 def test_best_fit_uses_the_fullest_row_with_room():
     lengths = np.random.default_rng(1).integers(1, 101, 500)
     free: list[int] = []
@@ -212,6 +247,9 @@ def test_leaks_match_brute_force(spark, odd_docs, no_docs):
     wanted = {(d, i) for d, t in texts.items() for i, s in sets.items() if s and len(s & shingle_set(t, 5)) >= 0.8 * len(s)}
     assert {(r.doc_id, r.item_id) for r in decontaminate.benchmark_leaks(docs, benchmark).collect()} == wanted
     assert decontaminate.without_leaks(odd_docs, benchmark).count() == odd_docs.where("doc_id is null or doc_id != 4").count()
+    nameless = spark.createDataFrame([(None, sentence(1, 30))], "item_id long, text string")
+    twice = spark.createDataFrame([(1, sentence(1, 40)), (1, sentence(2, 40)), (None, sentence(1, 35)), (None, sentence(3, 9))], "doc_id long, text string")
+    assert sorted(r.text for r in decontaminate.without_leaks(twice, nameless).collect()) == sorted([sentence(2, 40), sentence(3, 9)])
     assert decontaminate.benchmark_leaks(no_docs, benchmark).count() == 0 and decontaminate.benchmark_leaks(docs, benchmark.limit(0)).count() == 0
 
 
@@ -234,6 +272,9 @@ def test_mixture_reaches_its_targets(spark, odd_docs, no_docs):
         assert abs(part["target"].iloc[0] - target[source]) < 1e-6 * total
         assert abs((part["size"] * part["copies"]).sum() - target[source]) <= 200 and part["copies"].max() <= 2
     mixed = mixture.mixed_documents(odd_docs)
+    clashing = odd_docs.selectExpr("*", *[f"'own' as {c}" for c in ("size", "target", "copies", "epochs", "wanted", "source_key", "cell", "fine", "row")])
+    rows = mixture.mixed_documents(clashing)
+    assert rows.columns == clashing.columns and rows.where("concat(size, cell, fine, target, row) != 'ownownownownown'").count() == 0 and rows.count() == mixed.count()
     assert mixed.columns == odd_docs.columns and mixture.mixed_documents(no_docs).count() == 0
 
 
@@ -285,6 +326,18 @@ def test_pseudonyms_reach_values_next_to_other_digits_and_all_of_a_format(text,
         assert not any(value in new for value in values) and pseudonyms.pseudonymise(new, key, undo=True)[0] == text
 
 
+def test_equal_cards_get_one_pseudonym_whatever_stands_beside_them():
+    """The card numbers are random."""
+    rng = random.Random(9)
+    for _ in range(1000):
+        payload = "4" + "".join(rng.choices("0123456789", k=14))
+        card = payload + pseudonyms.check_digit(payload)
+        grouped = " ".join(card[i : i + 4] for i in range(0, 16, 4))
+        forms = [card, grouped, f"{card} {rng.randrange(100, 1000)}", f"{grouped} {rng.randrange(100, 1000)}", f"{card} 12/27", f"{grouped} 12/27"]
+        replaced = {pseudonyms.pseudonymise(f, KEY)[0].replace(" ", "")[:16] for f in forms}
+        assert len(replaced) == 1 and replaced != {card}
+
+
 def test_pseudonyms_leave_invalid_values_and_link_equal_ones(odd_docs, no_docs):
     for text in ["4111 1111 1111 1112", "2023-02-29", "999.1.1.1", "version 3.2.1", "(115) 555-2671"]:
         assert pseudonyms.pseudonymise(text, KEY) == (text, [])
