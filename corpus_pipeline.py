@@ -16,7 +16,10 @@ from tablelens.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents that the toxicity model scores below one half."""
     model = toxicity.fit_on_labels(spark, folder)
-    return toxicity.score(docs, model, name="toxicity").where("toxicity < 0.5").drop("toxicity")
+    name = "toxicity"
+    while name in {c.lower() for c in docs.columns}:
+        name += "_"
+    return toxicity.score(docs, model, name=name).where(f"{name} < 0.5").select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
