@@ -253,14 +253,14 @@ def run_prepare_train_test(spark: SparkSession, folder: str, out_dir: str) -> di
     return paths
 
 
-def feature_table(df: DataFrame, codes: dict) -> DataFrame:
-    """The model table: codes, cleaned age, child flag, family size, fare per person and band."""
+def feature_table(df: DataFrame, codes: dict, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The model table: codes, cleaned age, child flag, family size, fare per person and band, and columns to keep."""
     if M.LABEL not in df.columns:
         df = df.withColumn(M.LABEL, F.lit(None).cast("long"))
     enc = encode_manifest(df, codes).withColumn("Age", S.cleaned_age("Age", M.AGE_FILL))
     fpp = S.per_person("Fare", F.col("SibSp") + F.col("Parch"))
     return enc.select(
-        M.KEY, M.LABEL, "Pclass", "Sex", "Age", "Embarked",
+        M.KEY, M.LABEL, *keep, "Pclass", "Sex", "Age", "Embarked",
         S.flag_at_most("Age", M.CHILD_MAX_AGE).alias("Child"),
         S.family_size("SibSp", "Parch").alias("FamSize"),
         fpp.alias("Fare_Per_Person"),
