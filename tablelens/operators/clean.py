@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelens.functions import scalar as S
-from tablelens.operators.joins import small_side
+from tablelens.operators.joins import attach, small_side
+from tablelens.operators.running import numbered
 
 # Largest vocabulary brought to the driver and applied as a literal lookup.
 MAX_VOCABULARY = 100_000
@@ -36,8 +37,8 @@ def fill_missing(df: DataFrame, column: str, value: object) -> DataFrame:
 def vocabulary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Integer codes per column: the 0-based rank of each distinct non-null value in code-point order.
 
-    Spark compares strings by their UTF-8 bytes, which is code-point order. The ranking window
-    runs over distinct values only (one partition per encoded column).
+    Spark compares strings by their UTF-8 bytes, which is code-point order. Distinct values are numbered in
+    ranges, so a vocabulary can be larger than one task.
     """
     stacked = df.select(
         F.explode(
@@ -45,15 +46,14 @@ def vocabulary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         ).alias("kv")
     ).select("kv.column", "kv.value")
     distinct = stacked.where(F.col("value").isNotNull()).distinct()
-    w = Window.partitionBy("column").orderBy("value")
-    return distinct.select("column", "value", (F.row_number().over(w) - 1).cast("long").alias("code"))
+    return numbered(distinct, ["value"], "code", ["column"])
 
 
 def collect_vocabulary(vocab: DataFrame, max_size: int = MAX_VOCABULARY) -> dict[str, dict[str, int]]:
     """Bring a fitted vocabulary to the driver, refusing one larger than ``max_size`` entries."""
     rows = vocab.limit(max_size + 1).collect()
     if len(rows) > max_size:
-        raise ValueError(f"vocabulary has more than {max_size} entries; encode with a join instead")
+        raise ValueError(f"vocabulary has more than {max_size} entries; use encode_large")
     out: dict[str, dict[str, int]] = {}
     for r in rows:
         out.setdefault(r["column"], {})[r["value"]] = int(r["code"])
@@ -88,6 +88,21 @@ def encode(df: DataFrame, codes: Mapping[str, Mapping[str, int]], fail_unseen: b
     return out
 
 
+def encode_large(df: DataFrame, vocab: DataFrame, columns: Sequence[str], fail_unseen: bool = True) -> DataFrame:
+    """``encode`` for vocabularies of any size, which stay distributed and are joined column by column."""
+    out = df
+    for column in columns:
+        codes = vocab.where(F.col("column") == column).select(F.col("value").alias("_value"), F.col("code").alias("_code"))
+        value = F.col(column).cast("string")
+        joined = attach(out.withColumn("_value", value), codes, ["_value"], how="left")
+        code = F.col("_code")
+        if fail_unseen:
+            unseen = F.raise_error(F.concat(F.lit(f"unseen value in {column}: "), "_value"))
+            code = F.when(F.col("_value").isNotNull() & code.isNull(), unseen).otherwise(code)
+        out = joined.withColumn(column, code.cast("long")).select(*df.columns)
+    return out
+
+
 def group_means(df: DataFrame, group: str, column: str, alias: str = "fill") -> DataFrame:
     """Fit step of group-mean imputation: mean of present values (NaN skipped) per group."""
     return (

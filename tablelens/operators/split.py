@@ -3,8 +3,8 @@
 ``randomSplit`` changes with partitioning even when seeded; these splits depend only on the key,
 the seed and the row count. Both avoid windows over the whole table:
 
-* The hold-out set is the ``ceil(n * fraction)`` rows with the smallest ``(u, key)``. One sketch
-  pass brackets the threshold, a second pass ranks only the rows inside the bracket.
+* The hold-out set is the ``ceil(n * fraction)`` rows with the smallest ``(u, key)``. Counting passes
+  narrow the range of hashes that holds the last of them.
 * Folds enumerate each label's rows through hash buckets: a row's place is the count of its label
   in earlier buckets plus its rank inside its own bucket, so every window holds one bucket.
 """
@@ -16,60 +16,55 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablelens.functions.hashing import DEFAULT_SEED, portable_hash
+from tablelens.functions.hashing import DEFAULT_SEED, HASH_MODULUS, portable_hash
 
-DEFAULT_ACCURACY = 100_000
+NARROWING_BITS = 12
+SORTED_ROWS = 10_000
 # Rows per hash bucket when enumerating a label's rows for fold assignment.
 ROWS_PER_BUCKET = 1_000_000
 
 
+def kth_smallest(rows: DataFrame, k: int) -> tuple[int, object]:
+    """The k-th smallest (_u, _k) of a table, with _u from 0 to below the hash modulus; k is 1 at least.
+
+    Each pass counts the rows in at most 2**NARROWING_BITS equal ranges of _u and goes on inside the one that
+    holds the k-th. The last pass sorts the keys of a single range of at most SORTED_ROWS rows, or of one value of _u.
+    """
+    low, bits = 0, HASH_MODULUS.bit_length()
+    while True:
+        bits = max(bits - NARROWING_BITS, 0)
+        counts = rows.groupBy(F.shiftright(F.col("_u") - low, bits).alias("part")).count().where("part is not null")
+        for part, count in sorted(map(tuple, counts.collect())):
+            if k <= count:
+                break
+            k -= count
+        low += part << bits
+        rows = rows.where(F.col("_u").between(low, low + (1 << bits) - 1))
+        if count <= SORTED_ROWS or bits == 0:
+            break
+    last = rows.groupBy("_u", "_k").count().orderBy("_u", "_k").limit(k).collect()
+    for u, key, count in last:
+        if k <= count:
+            return u, key
+        k -= count
+    raise RuntimeError("the table changed while it was read")
+
+
 def holdout_flags(
-    df: DataFrame,
-    key: str,
-    fraction: float = 0.25,
-    seed: int = DEFAULT_SEED,
-    name: str = "held_out",
-    accuracy: int = DEFAULT_ACCURACY,
+    df: DataFrame, key: str, fraction: float = 0.25, seed: int = DEFAULT_SEED, name: str = "held_out"
 ) -> DataFrame:
     """``df`` with a boolean ``name``: true for the ``ceil(n * fraction)`` smallest ``(u, key)``.
 
-    Three passes, each returning one row to the driver: the count and a sketch bracket around
-    the threshold, then the exact threshold found by ranking only the rows inside the bracket.
-    The flag is a comparison with that constant, so the last pass needs no join.
+    The greatest of them is found by narrowing; the flag is a comparison with that constant, so the last pass
+    needs no join. Rows without a key are never held out.
     """
     u = portable_hash(key, seed)
-    base = df.select(F.col(key).alias("_k"), u.alias("_u"))
-    margin = 3.0 / accuracy
-    lo_p, hi_p = max(0.0, fraction - margin), min(1.0, fraction + margin)
-    stats = base.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min("_u").alias("lo"),
-        F.max("_u").alias("hi"),
-        F.percentile_approx("_u", [lo_p, hi_p], accuracy).alias("sk"),
-    ).collect()[0]
-    n = int(stats["n"])
-    kth = math.ceil(n * fraction)
+    rows, with_key = df.agg(F.count(F.lit(1)), F.count(key)).first()
+    kth = min(math.ceil(rows * fraction), with_key)
     if kth <= 0:
         return df.withColumn(name, F.lit(False))
-    lo, hi = stats["lo"], stats["hi"]
-    if n > accuracy:
-        lo = stats["sk"][0] if lo_p > 0.0 else lo
-        hi = stats["sk"][1] if hi_p < 1.0 else hi
-    below = F.col("_u") < F.lit(lo)
-    collapsed = base.where(F.col("_u") <= F.lit(hi)).groupBy(
-        F.when(below, F.lit(0)).otherwise(F.lit(1)).alias("_tag"),
-        F.when(~below, F.col("_u")).alias("_cu"),
-        F.when(~below, F.col("_k")).alias("_ck"),
-    ).agg(F.count(F.lit(1)).alias("_c"))
-    # Only the rows inside the bracket (and one row for everything below it) reach this window.
-    w = Window.orderBy("_tag", "_cu", "_ck").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = collapsed.withColumn("_cum", F.sum("_c").over(w))
-    hit = (F.col("_cum") - F.col("_c") < F.lit(kth)) & (F.lit(kth) <= F.col("_cum"))
-    found = ranked.where(hit).select("_tag", "_cu", "_ck").collect()
-    if not found or found[0]["_tag"] == 0:
-        raise RuntimeError("hold-out bracket missed its rank; raise the sketch accuracy")
-    tu, tk = F.lit(found[0]["_cu"]), F.lit(found[0]["_ck"])
-    held = (u < tu) | ((u == tu) & (F.col(key) <= tk))
+    last_u, last_key = kth_smallest(df.select(u.alias("_u"), F.col(key).alias("_k")).where("_k is not null"), kth)
+    held = (u < last_u) | ((u == last_u) & (F.col(key) <= last_key))
     return df.withColumn(name, F.coalesce(held, F.lit(False)))
 
 

@@ -45,6 +45,25 @@ FROM manifest_train WHERE Pclass IS NOT NULL GROUP BY Pclass
 """
 
 
+def survival_by_ticket_group_size(spark: SparkSession, folder: str) -> DataFrame:
+    """Survivors, total and percent by how many passengers of both manifests share a ticket."""
+    labelled = M.load_train(spark, folder).select("Ticket", M.LABEL, F.lit(1).alias("labelled"))
+    others = M.load_test(spark, folder).select("Ticket", F.lit(None).cast("long").alias(M.LABEL), F.lit(0).alias("labelled"))
+    tickets = labelled.unionByName(others).groupBy("Ticket").agg(
+        F.count(F.lit(1)).alias("group_size"), F.coalesce(F.sum(M.LABEL), F.lit(0)).alias("survived"), F.sum("labelled").alias("total")
+    )
+    sizes = tickets.where("total > 0").groupBy("group_size").agg(F.sum("survived").alias("survived"), F.sum("total").alias("total"))
+    return sizes.withColumn("survived_pct", S.percent_of("survived", "total"))
+
+
+SURVIVAL_BY_TICKET_GROUP_SIZE_SQL = """
+WITH sizes AS (SELECT Ticket, COUNT(*) AS group_size
+               FROM (SELECT Ticket FROM manifest_train UNION ALL SELECT Ticket FROM manifest_test) GROUP BY Ticket)
+SELECT group_size, CAST(COALESCE(SUM(Survived), 0) AS BIGINT) AS survived, COUNT(*) AS total, 100.0 * COALESCE(SUM(Survived), 0) / COUNT(*) AS survived_pct
+FROM manifest_train JOIN sizes ON manifest_train.Ticket IS NOT DISTINCT FROM sizes.Ticket GROUP BY group_size
+"""
+
+
 def survival_rate_by_sex(spark: SparkSession, folder: str) -> DataFrame:
     """Survivors, total rows and survival percent per sex as stored."""
     train = M.load_train(spark, folder)

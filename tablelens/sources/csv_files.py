@@ -22,15 +22,19 @@ def read_csv_table(
     path: str,
     schema: StructType | str,
     missing_tokens: Sequence[str] = MISSING_TOKENS,
+    multi_line: bool = False,
 ) -> DataFrame:
-    """Read CSV files with a header row into ``schema``; missing tokens become null."""
+    """Read CSV files with a header row into ``schema``; missing tokens become null.
+
+    With ``multi_line``, quoted fields may hold line breaks, and each file is read by one task.
+    """
     target = spark.createDataFrame([], schema).schema if isinstance(schema, str) else schema
     text_schema = StructType([StructField(f.name, StringType(), True) for f in target.fields])
     raw = (
         spark.read.option("header", "true")
         .option("quote", '"')
         .option("escape", '"')
-        .option("multiLine", "false")
+        .option("multiLine", multi_line)
         .option("nullValue", None)
         .option("emptyValue", "")
         .option("mode", "PERMISSIVE")

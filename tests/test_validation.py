@@ -22,10 +22,10 @@ def test_matches_sql(spark, request, which, query, sql):
     assert_same_rows(query(spark, folder), cols, rows)
 
 
-def test_holdout_bracket_path_matches_sql(spark, mid_dir):
-    # 24,000 rows with a sketch accuracy of 1,000 exercises the bracketed threshold.
+def test_holdout_narrowed_to_one_hash_matches_sql(spark, mid_dir, monkeypatch):
+    monkeypatch.setattr(SP, "SORTED_ROWS", 0)
     df = spark.read.parquet(f"{mid_dir}/manifest_train.parquet").select("PassengerId")
-    got = SP.holdout_flags(df, "PassengerId", 0.25, accuracy=1000)
+    got = SP.holdout_flags(df, "PassengerId", 0.25)
     cols, rows = duck_rows(mid_dir, V.HOLDOUT_SPLIT_SQL)
     assert_same_rows(got.select("PassengerId", "held_out"), cols, rows)
 
