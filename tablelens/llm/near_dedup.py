@@ -16,6 +16,7 @@ from tablelens.sources.tables import read_table
 
 SMALL_BUCKET = 24
 HUBS = 6
+CROWDED_KEY = 64
 TILE_DOCS = 512
 TILE_SHINGLES = 1 << 18
 COLUMNS = 4096
@@ -195,33 +196,94 @@ def _joining(a: list[int], b: list[int]) -> list[int]:
     return needed
 
 
-def links_between_groups(docs: DataFrame, shared: DataFrame, labels: DataFrame, shingle_words: int, percent: int) -> DataFrame | None:
+def rare_shingle_keys(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The rarest shingles of each set, as many as a linked partner cannot all lack.
+
+    members: doc_id, label; sets: doc_id and its packed shingle hashes. Shingles are ordered by the number of sets that
+    hold them. Two sets that are alike enough share one among the first of both (a prefix filter), and fewer
+    places suffice in the smaller set, which has ``leads`` true there. Shingles that only one set holds fill
+    places but make no key. Returns key, doc_id, label, size, at (the shingle's place) and leads.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for ids, packed in zip(batch.column("doc_id"), batch.column("members"), strict=True):
+                values = np.frombuffer(packed.as_buffer(), np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(values), ids.as_py())), pa.array(values)], names=["doc_id", "key"])
+
+    each = sets.select("doc_id", "members").mapInArrow(run, "doc_id long, key long")
+    counts = stored(each.groupBy("key").agg(F.count("*").alias("holders")).where("holders > 1"), "shingle_holders")
+    ordered = each.join(counts, "key").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("holders", "key"))).alias("common"))
+    sized = sets.select("doc_id", (F.octet_length("members") / 8).cast("long").alias("size")).join(ordered, "doc_id").join(members, "doc_id")
+    alone = F.col("size") - F.size("common")
+    places = F.col("size") + 1 - F.ceil(F.col("size") * percent / 100)
+    leading = F.col("size") + 1 - F.ceil(F.col("size") * 2 * percent / (100 + percent))
+    first = F.slice("common", F.lit(1), F.greatest(places - alone, F.lit(0)).cast("int"))
+    return (
+        sized.select("doc_id", "label", "size", alone.alias("alone"), leading.alias("leading"), F.posexplode(first).alias("at", "shingle"))
+        .withColumn("at", F.col("at") + F.col("alone"))
+        .select(F.col("shingle.key").alias("key"), "doc_id", "label", "size", "at", (F.col("at") < F.col("leading")).alias("leads"))
+    )
+
+
+def _pairs_by_key(keys: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) with different labels that share a key, if their sizes and what follows the key allow a link."""
+    x, y = keys.where("leads").alias("x"), keys.alias("y")
+    rest = F.least(F.col("x.size") - F.col("x.at"), F.col("y.size") - F.col("y.at"))
+    return (
+        x.join(y, "key")
+        .where("x.label != y.label and (x.size < y.size or x.size = y.size and x.doc_id < y.doc_id)")
+        .where((F.col("y.size") * percent <= F.col("x.size") * 100) & (rest * (100 + percent) >= (F.col("x.size") + F.col("y.size")) * percent))
+        .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
+        .distinct()
+    )
+
+
+def links_between_groups(
+    docs: DataFrame, shared: DataFrame, sketched: DataFrame, labels: DataFrame, shingle_words: int, percent: int
+) -> DataFrame | None:
     """Links (a, b) between documents that share a large bucket but are not connected yet; None if there are no such documents.
 
-    labels: node and component of the documents connected so far. Full sets are compared, all with all,
-    except for documents already connected to most others of their surroundings: these are compared with
-    the rest only. Sets are dealt into tiles by size, and each pair of tiles whose sizes allow a link is a
-    piece of work of its own, so that no task holds a whole group. The work grows with the number
-    of documents times the number of those outside the largest component.
+    labels: node and component of the documents connected so far. Documents meet at their rare shingles, so pages that
+    share a template but are not alike enough never meet, and the work grows with their number. Only documents
+    that share a rare shingle with CROWDED_KEY others or more are compared with all of these, in tiles.
     """
     large = shared.where(F.col("members") > SMALL_BUCKET).select("key", "doc_id")
     large = large.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("key", "doc_id", F.coalesce("component", "doc_id").alias("label"))
     large = stored(large, "bucket_labels")
-    mixed = id_list(large.groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least < most").drop("most"), "mixed_buckets")
+    mixed = id_list(large.groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least < most").select("key"), "mixed_buckets")
     if mixed.isEmpty():
         return None
-    members = stored(large.join(mixed, "key").select("doc_id", "label", "least").distinct(), "unconnected")
+    members = stored(large.join(mixed, "key", "left_semi").select("doc_id", "label").distinct(), "unconnected")
+    sets = _full_sets(docs, id_list(members.select("doc_id"), "unconnected_ids"), shingle_words)
+    sets = stored(sets.dropDuplicates(["doc_id"]), "unconnected_sets")
+
+    keys = stored(rare_shingle_keys(members, sets, percent), "rare_shingles")
+    met = keys.groupBy("key").agg(F.count("*").alias("holders"), F.min("label").alias("least"), F.max("label").alias("most"), F.max("leads").alias("leads"))
+    met = stored(met.where("least < most and leads").select("key", "holders", "least"), "meeting_shingles")
+    few = keys.join(met.where(F.col("holders") <= CROWDED_KEY), "key", "left_semi")
+    likely = stored(_likely(_pairs_by_key(few, percent), sketched, percent), "likely_between")
+    links = _confirmed(likely, sets, percent)
+    many = keys.join(met.where(F.col("holders") > CROWDED_KEY), "key").select("doc_id", "label", "least").distinct()
+    many = stored(many, "crowded_members")
+    return links if many.isEmpty() else links.union(_links_in_tiles(many, sets, percent))
+
+
+def _links_in_tiles(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between documents with different labels, where labels that share a ``least`` form an area.
+
+    Full sets are compared, all with all of an area, except for documents of its largest label: these are
+    compared with the rest only. Sets are dealt into tiles by size, and each pair of tiles whose sizes allow a link
+    is a piece of work of its own, so that no task holds a whole area.
+    """
     areas = id_list(connected_components(members, "label", "least").toDF("label", "area"), "areas")
     members = stored(members.select("doc_id", "label").distinct().join(areas, "label"), "area_members")
     main = members.groupBy("area", "label").count().groupBy("area").agg(F.max_by("label", F.struct("count", "label")).alias("main"))
-
-    ids = id_list(members.select("doc_id"), "unconnected_ids")
-    sets = stored(_full_sets(docs, ids, shingle_words).dropDuplicates(["doc_id"]), "unconnected_sets")
     size = F.octet_length("members") / 8
     step = 1.001 * max(np.log(100 / max(percent, 1)), 0.01)  # linked sets are at most one step apart
     kind = ["area", "is_main", "step"]
     sized = (
-        members.join(F.broadcast(main) if areas.count() <= 1_000_000 else main, "area")
+        members.join(id_list(main, "main_labels"), "area")
         .withColumn("is_main", F.col("label") == F.col("main"))
         .join(sets.select("doc_id", size.alias("size")), "doc_id")
         .select("doc_id", "label", "area", "is_main", "size", F.floor(F.log("size") / F.lit(float(step))).alias("step"))
@@ -229,13 +291,14 @@ def links_between_groups(docs: DataFrame, shared: DataFrame, labels: DataFrame,
     sized = stored(sized, "sized")
     parts = sized.groupBy(*kind).agg(F.ceil(F.greatest(F.sum("size") / TILE_SHINGLES, F.count("*") / TILE_DOCS)).alias("parts"))
     parts = stored(parts, "tile_counts")
+    known = F.broadcast(parts) if parts.count() <= 1_000_000 else parts
     tile = F.xxhash64(*kind, "part").alias("tile")
     tiles = parts.select(*kind, F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")).select(*kind, tile)
     x, y = tiles.alias("x"), tiles.alias("y")
     meets = "x.area = y.area and x.tile <= y.tile and not (x.is_main and y.is_main) and abs(x.step - y.step) <= 1"
     work = x.join(y, F.expr(meets)).select(F.col("x.tile").alias("left"), F.col("y.tile").alias("right"))
     work = work.select("left", "right", F.posexplode(F.array("left", "right")).alias("side", "tile"))
-    dealt = sized.join(F.broadcast(parts), kind).withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts"))).select("doc_id", "label", tile)
+    dealt = sized.join(known, kind).withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts"))).select("doc_id", "label", tile)
     rows = dealt.join(id_list(work, "tile_pairs"), "tile").join(sets, "doc_id").select("left", "right", "side", "doc_id", "label", "members")
 
     def run(table: pa.Table) -> pa.Table:
@@ -280,7 +343,7 @@ def near_duplicates(
     ids = id_list(likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "likely_ids")
     sets = stored(_full_sets(docs, ids, shingle_words).dropDuplicates(["doc_id"]), "sets")
     labels = connected_components(_confirmed(likely, sets, percent))
-    more = links_between_groups(docs, shared, labels, shingle_words, percent)
+    more = links_between_groups(docs, shared, single, labels, shingle_words, percent)
     if more is not None:
         labels = connected_components(labels.toDF("a", "b").union(more))
     return (

@@ -78,8 +78,10 @@ def test_near_copies_match_brute_force(spark):
     assert {r.doc_id: r.n_shingles for r in found} == {i: len(shingle_set(t, 3)) for i, t in texts.items()}
 
 
-def test_edited_copies_without_their_original_match_brute_force(spark):
+@pytest.mark.parametrize("crowded", [near_dedup.CROWDED_KEY, 2])
+def test_edited_copies_without_their_original_match_brute_force(spark, monkeypatch, crowded):
     """Most copies are too far from each central one and are linked through others only."""
+    monkeypatch.setattr(near_dedup, "CROWDED_KEY", crowded)
     rng, base, texts = random.Random(8), [f"b{i}" for i in range(400)], {}
     for i in range(500):
         copy = list(base)
@@ -91,6 +93,20 @@ def test_edited_copies_without_their_original_match_brute_force(spark):
     assert {r.doc_id: r.component_id for r in found} == brute_components(texts, 3, 85)
 
 
+def test_pages_of_one_template_below_the_limit_never_meet(spark):
+    """Each page adds words of its own to the template, just enough for 84 per cent; one near copy is linked."""
+    template, texts = [f"t{i}" for i in range(300)], {}
+    for page in range(400):
+        texts[page] = " ".join(template + [f"p{page}x{k}" for k in range(28 + page % 5)])
+    texts[400] = texts[7] + " more"
+    sets = {i: sorted(hash(s) for s in shingle_set(t, 3)) for i, t in texts.items()}
+    packed = spark.createDataFrame([(i, np.array(s, np.int64).tobytes()) for i, s in sets.items()], "doc_id long, members binary")
+    keys = near_dedup.rare_shingle_keys(packed.select("doc_id", F.col("doc_id").alias("label")), packed, 85)
+    assert [tuple(r) for r in near_dedup._pairs_by_key(keys, 85).collect()] == [(7, 400)]
+    found = near_dedup.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), 3, 85)
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: 7 if i == 400 else i for i in texts}
+
+
 def test_near_copies_of_odd_rows(odd_docs, no_docs):
     rows = near_dedup.near_duplicates(odd_docs, 3, 85).collect()
     label = {r.doc_id: r.component_id for r in rows}
