@@ -16,6 +16,7 @@ from tablelens.sources.tables import read_table
 
 SMALL_BUCKET = 24
 HUBS = 6
+PIECE_DOCS = 500
 CROWDED_KEY = 64
 TILE_DOCS = 512
 TILE_SHINGLES = 1 << 18
@@ -90,15 +91,18 @@ def candidate_pairs(shared: DataFrame) -> DataFrame:
         .select("a", F.explode(F.slice("ids", F.col("at") + 2, SMALL_BUCKET)).alias("b"))
     )
     large = shared.where(F.col("members") > SMALL_BUCKET)
+    pieces = (F.floor(F.col("members") / PIECE_DOCS) + 1).alias("pieces")  # a large bucket meets its hubs in many tasks
     central = shared.groupBy("doc_id").agg(F.sum("members").alias("reach"))
     hubs = (
         large.join(central, "doc_id")
         .withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy(F.desc("reach"), "doc_id")))
         .where(F.col("place") <= HUBS)
-        .groupBy("key")
+        .groupBy("key", pieces)
         .agg(F.sort_array(F.collect_list("doc_id")).alias("hubs"))
+        .select("key", "hubs", F.explode(F.sequence(F.lit(0).cast("long"), F.col("pieces") - 1)).alias("piece"))
     )
-    met = large.join(hubs, "key").groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_set("hubs"))).alias("hubs"))
+    dealt = large.select("key", "doc_id", F.pmod(F.xxhash64("doc_id"), pieces).alias("piece"))
+    met = dealt.join(hubs, ["key", "piece"]).groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_set("hubs"))).alias("hubs"))
     spokes = met.select("doc_id", F.explode("hubs").alias("hub")).select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b"))
     return small.union(spokes).where("a != b").distinct()
 
