@@ -62,3 +62,18 @@ def test_report_with_a_class_never_predicted(spark):
     assert rep["0"].precision == 0.5 and rep["0"].recall == 1.0
     assert rep["accuracy"].f1 == 0.5 and rep["accuracy"].support == 4
     assert rep["weighted avg"].support == 4
+
+
+def test_confusion_matrix_scores_each_row_once(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    def predict(x):
+        calls.add(1)
+        return None if x == 9 else x % 2
+
+    df = spark.createDataFrame([(1, x) for x in range(10)] + [(None, 0)], "y long, x long")
+    scored = df.withColumn("prediction", F.udf(predict, "long")("x"))
+    assert {(r.actual, r.predicted): r["count"] for r in MT.confusion_matrix(scored, "y", "prediction").collect()} == {
+        (0, 0): 0, (0, 1): 0, (1, 0): 5, (1, 1): 4,
+    }
+    assert calls.value == 11
