@@ -34,10 +34,14 @@ def run_current_manifest(spark: SparkSession, folder: str, out_dir: str) -> dict
     delivered = spark.read.parquet(paths["passengers"])
     manifests = P.manifests(spark, folder)
     known = manifests.select(M.KEY).union(delivered.select(M.KEY))
-    checked = P.checked_patches(read_table(spark, folder, M.PATCHES), known)
-    paths["rejected_patches"] = P.write_rejected(checked, out_dir)
-    current = P.apply_patches(merged_passengers(manifests, delivered), P.latest_patches(checked.where("reason is null")))
-    paths["current_manifest"] = sinks.write_table(current.select(*P.PATCHED_COLUMNS), os.path.join(out_dir, "current_manifest"))
+    # Checked once for both outputs: every check goes through the keys of all passengers.
+    checked = P.checked_patches(read_table(spark, folder, M.PATCHES), known).persist()
+    try:
+        paths["rejected_patches"] = P.write_rejected(checked, out_dir)
+        current = P.apply_patches(merged_passengers(manifests, delivered), P.latest_patches(checked.where("reason is null")))
+        paths["current_manifest"] = sinks.write_table(current.select(*P.PATCHED_COLUMNS), os.path.join(out_dir, "current_manifest"))
+    finally:
+        checked.unpersist()
     return paths
 
 

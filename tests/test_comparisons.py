@@ -89,6 +89,29 @@ def test_current_manifest_matches_plain_merge(spark, odd_dir):
     assert_same_rows(got, P.PATCHED_COLUMNS, [tuple(r[c] for c in P.PATCHED_COLUMNS) for r in wanted.values()])
 
 
+def test_current_manifest_checks_corrections_once(spark, tmp_path, monkeypatch):
+    # Made-up passengers and corrections: repeated rows, a missing key and a passenger known from a delivery only.
+    person = "3L as Pclass, 'Poe' as Name, 'male' as Sex, 30D as Age, 0L as SibSp, 0L as Parch, 'T9' as Ticket, 8D as Fare, string(null) as Cabin, 'S' as Embarked"
+    header = "PassengerId,Pclass,Name,Sex,Age,SibSp,Parch,Ticket,Fare,Cabin,Embarked"
+    tables = {
+        "manifest_train": f"select id as PassengerId, 1L as Survived, {person} from values (1L), (1L), (null) as t(id)",
+        "manifest_test": f"select 2L as PassengerId, {person}",
+        "manifest_csv_lines": f"select 'a.csv' as file_name, n as line_no, line, timestamp'2024-01-01' as landed_at from values (1L, '{header}'), (2L, '3,1,Roe,female,,0,0,T1,9,,C'), (3L, '') as t(n, line)",
+        "cell_patches": "select *, timestamp'2024-01-02' as patched_at from values (1L, 1L, 'age', '31'), (1L, 1L, 'age', '31'), (2L, null, 'age', '32'), (3L, 3L, 'cabin', 'C1'), (4L, 9L, 'age', '33'), (4L, 9L, 'age', '33'), (5L, 2L, 'fare', null) as t(patch_id, PassengerId, column_name, new_value)",
+    }
+    for name, query in tables.items():
+        spark.sql(query).write.parquet(f"{tmp_path}/{name}.parquet")
+    kept, write = [], P.write_rejected
+    monkeypatch.setattr(P, "write_rejected", lambda checked, out: kept.append((checked, checked.storageLevel.useDisk)) or write(checked, out))
+    paths = CU.run_current_manifest(spark, str(tmp_path), str(tmp_path / "out"))
+    [(checked, shared)] = kept
+    assert shared and not checked.storageLevel.useDisk
+    rows = spark.read.parquet(paths["current_manifest"]).select("PassengerId", "source", "Age", "Fare", "Cabin").collect()
+    assert sorted(map(tuple, rows), key=str) == [(1, "train", 31.0, 8.0, None), (2, "test", 30.0, None, None), (3, "delivery", None, 9.0, "C1"), (None, "train", 30.0, 8.0, None)]
+    rejected = spark.read.parquet(paths["rejected_patches"]).select("patch_id", "reason").collect()
+    assert sorted(map(tuple, rejected)) == [(n, "unknown passenger") for n in (2, 4, 4)]
+
+
 def test_quarantine_report_agrees_with_the_file_summary(spark, odd_dir):
     invalid = {r.file_name: r.invalid_lines for r in I.intake_file_summary(spark, odd_dir).collect() if r.invalid_lines}
     found = defaultdict(dict)
